@@ -40,11 +40,9 @@ from tidemark.spec import CsvDialect
 
 # Literal forms accepted for each type family.
 INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 DATE_FORMAT = "yyyy-MM-dd"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
 def _quote_ddl_name(name: str) -> str:
@@ -77,8 +75,13 @@ def field_count(value: Column, dialect: CsvDialect) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(dialect.delimiter), F.lit(""))) + 1
 
 
-def typed_field(text: Column, dtype: DataType) -> Column:
-    """Convert one text field to ``dtype``; null when it is not a valid literal."""
+def typed_field(text: Column, dtype: DataType, dialect: CsvDialect | None = None) -> Column:
+    """Convert one text field to ``dtype``; null when it is not a valid literal.
+
+    Timestamps follow the dialect's literal and format (UTC unless the
+    literal carries an offset).
+    """
+    dialect = dialect or CsvDialect()
     if isinstance(dtype, StringType):
         return text
     if isinstance(dtype, (IntegerType, LongType, ShortType, ByteType)):
@@ -86,28 +89,29 @@ def typed_field(text: Column, dtype: DataType) -> Column:
     if isinstance(dtype, (DoubleType, FloatType, DecimalType)):
         return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast(dtype))
     if isinstance(dtype, DateType):
-        return F.when(text.rlike(DATE_LITERAL), F.try_to_date(text, F.lit(DATE_FORMAT)))
+        return F.when(text.rlike(DATE_LITERAL), F.try_to_date(text, DATE_FORMAT))
     if isinstance(dtype, TimestampType):
-        return F.when(text.rlike(TIMESTAMP_LITERAL), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
+        parsed = F.try_to_timestamp(text, F.lit(dialect.timestamp_format))
+        return F.when(text.rlike(dialect.timestamp_literal), parsed)
     if isinstance(dtype, TimestampNTZType):
-        parsed = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
-        return F.when(text.rlike(TIMESTAMP_LITERAL), parsed.cast(TimestampNTZType()))
+        parsed = F.try_to_timestamp(text, F.lit(dialect.timestamp_format))
+        return F.when(text.rlike(dialect.timestamp_literal), parsed.cast(TimestampNTZType()))
     if isinstance(dtype, BooleanType):
         return F.when(F.lower(text).isin("true", "false"), F.lower(text) == F.lit("true"))
     return text.try_cast(dtype)
 
 
-def typed_record(fields: Column, schema: StructType) -> Column:
+def typed_record(fields: Column, schema: StructType, dialect: CsvDialect | None = None) -> Column:
     """Struct of typed values from a struct of text fields with the same names."""
-    return F.struct(*[typed_field(fields[f.name], f.dataType).alias(f.name) for f in schema.fields])
+    return F.struct(*[typed_field(fields[f.name], f.dataType, dialect).alias(f.name) for f in schema.fields])
 
 
-def misfit_fields(fields: Column, schema: StructType) -> Column:
+def misfit_fields(fields: Column, schema: StructType, dialect: CsvDialect | None = None) -> Column:
     """Map of column name to text for every non-empty field that is not a valid
     literal of its type; an empty map when all fields fit."""
     entries = [
         F.when(
-            fields[f.name].isNotNull() & typed_field(fields[f.name], f.dataType).isNull(),
+            fields[f.name].isNotNull() & typed_field(fields[f.name], f.dataType, dialect).isNull(),
             F.struct(F.lit(f.name).alias("k"), fields[f.name].alias("v")),
         )
         for f in schema.fields
@@ -118,7 +122,7 @@ def misfit_fields(fields: Column, schema: StructType) -> Column:
     return F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
 
 
-def rescued_json(fields: Column, schema: StructType) -> Column:
+def rescued_json(fields: Column, schema: StructType, dialect: CsvDialect | None = None) -> Column:
     """JSON object of misfit fields, or null when every field fits its type."""
-    misfits = misfit_fields(fields, schema)
+    misfits = misfit_fields(fields, schema, dialect)
     return F.when(F.size(misfits) > 0, F.to_json(misfits))

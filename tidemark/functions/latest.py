@@ -29,6 +29,11 @@ def latest_non_null(value: Column, seq: Column) -> Column:
     return F.max(version(value, seq))
 
 
+def latest_value(value: Column, seq: Column) -> Column:
+    """Aggregate: the version of the latest value, a null update included."""
+    return F.max(F.struct(seq.alias(SEQ), value.alias(VAL)))
+
+
 def latest_row(columns: Sequence[str], seq: Column) -> Column:
     """Aggregate: the version holding the whole latest row, nulls included."""
     row = F.struct(*[F.col(c) for c in columns])

@@ -45,9 +45,9 @@ def parse_records(
     text = f"__{record}_text"
     df = _parsed_once(df, value_col, schema, dialect, text)
     out = [F.col(c) for c in df.columns if c != text]
-    out.append(typed_record(F.col(text), schema).alias(record))
+    out.append(typed_record(F.col(text), schema, dialect).alias(record))
     if rescued:
-        misfits = misfit_fields(F.col(text), schema)
+        misfits = misfit_fields(F.col(text), schema, dialect)
         out.append(F.when(F.size(misfits) > 0, F.to_json(misfits)).alias(rescued))
     return df.select(*out)
 
@@ -89,6 +89,6 @@ def quarantine_lines(lines: DataFrame, spec: DatasetSpec, *, value_col: str = "v
     df = _parsed_once(lines, value_col, spec.schema, spec.dialect, text)
     reason = (
         F.when(field_count(F.col(value_col), spec.dialect) != F.lit(width), F.lit("field_count"))
-        .when(F.size(misfit_fields(F.col(text), spec.schema)) > 0, F.lit("bad_value"))
+        .when(F.size(misfit_fields(F.col(text), spec.schema, spec.dialect)) > 0, F.lit("bad_value"))
     )
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(text)

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.latest import SEQ, VAL, latest_non_null, latest_row, version
+from tidemark.functions.latest import SEQ, VAL, latest_non_null, latest_row, latest_value, version
 
 IGNORE_NULLS = "ignore_nulls"
 LATEST_ROW = "latest_row"
@@ -44,11 +44,19 @@ def reduce_changes(
     columns: Sequence[str],
     seq: str | Column,
     mode: str = IGNORE_NULLS,
+    null_updates: Sequence[str] = (),
 ) -> DataFrame:
-    """Reduce change rows to one state row per key."""
+    """Reduce change rows to one state row per key.
+
+    In ``ignore_nulls`` mode, columns named in ``null_updates`` still take
+    their value from the latest row even when it is null.
+    """
     s = _seq(seq)
     if mode == IGNORE_NULLS:
-        aggs = [latest_non_null(F.col(c), s).alias(c) for c in columns]
+        overwrite = set(null_updates)
+        aggs = [
+            (latest_value if c in overwrite else latest_non_null)(F.col(c), s).alias(c) for c in columns
+        ]
     elif mode == LATEST_ROW:
         aggs = [latest_row(columns, s).alias(ROW_STATE)]
     else:
@@ -77,6 +85,7 @@ def upsert(
     columns: Sequence[str] | None = None,
     mode: str = IGNORE_NULLS,
     order: Sequence[str] | None = None,
+    null_updates: Sequence[str] = (),
 ) -> DataFrame:
     """Current row per key from all change rows at once.
 
@@ -85,7 +94,7 @@ def upsert(
     """
     exclude = [seq] if isinstance(seq, str) else []
     cols = list(columns) if columns is not None else value_columns(changes, keys, exclude)
-    state = reduce_changes(changes, keys, cols, seq, mode)
+    state = reduce_changes(changes, keys, cols, seq, mode, null_updates)
     out = current_rows(state, keys, cols, mode)
     wanted = list(order) if order is not None else [c for c in changes.columns if c in set(keys) | set(cols)]
     return out.select(*wanted)
@@ -136,7 +145,7 @@ def scd2_history(
     for c in cols:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(ordered))
     first = F.row_number().over(ordered) == 1
-    runs = states.where(first | ~same)
+    runs = states.withColumn("__starts_run", first | ~same).where("__starts_run")
     return runs.select(
         *keys,
         *cols,

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.functions.latest import sequence
 from tidemark.operators.parse import stage_records
 from tidemark.operators.quality import apply_drop, check_fail, observe_rules, observed_report
 from tidemark.operators.upsert import IGNORE_NULLS, LATEST_ROW, ROW_STATE, current_rows, merge_states, reduce_changes
@@ -67,8 +68,9 @@ class SilverTable:
         *,
         name: str | None = None,
         mode: str = IGNORE_NULLS,
-        sequence: str = SEQUENCE,
+        sequence: str | Sequence[str] = SEQUENCE,
         columns: Sequence[str] | None = None,
+        null_updates: Sequence[str] = (),
     ):
         if not spec.keys:
             raise ValueError(f"{spec.name}: a silver table needs key columns")
@@ -77,7 +79,8 @@ class SilverTable:
         self.spec = spec
         self.name = name or spec.name
         self.mode = mode
-        self.sequence = sequence
+        self.sequence = (sequence,) if isinstance(sequence, str) else tuple(sequence)
+        self.null_updates = tuple(null_updates)
         self.keys = list(spec.keys)
         self.columns = [c for c in spec.columns if c not in set(self.keys)]
         self.published_columns = list(columns) if columns is not None else list(spec.columns)
@@ -99,7 +102,8 @@ class SilverTable:
         counted = [r for r in spec.rules if r.action in ("warn", "drop")]
         observed, obs = observe_rules(staged, counted, f"{self.name}_rules_{batch_id}")
         kept = apply_drop(observed, spec.rules_for("drop"))
-        reduced = reduce_changes(kept, self.keys, self.columns, F.col(self.sequence), self.mode)
+        reduced = reduce_changes(kept, self.keys, self.columns, sequence(*self.sequence), self.mode,
+                                 self.null_updates)
         (
             reduced.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -210,6 +214,8 @@ def build_silver(
     mode: str = IGNORE_NULLS,
     columns: Sequence[str] | None = None,
     max_files_per_batch: int | None = None,
+    sequence_columns: str | Sequence[str] = SEQUENCE,
+    null_updates: Sequence[str] = (),
 ) -> SilverRun:
     """Take the bronze rows that arrived since the last run into the silver table.
 
@@ -217,7 +223,8 @@ def build_silver(
     are reduced per key and stored, and the snapshot is merged once at the
     end of the run.
     """
-    silver = SilverTable(warehouse, spec, name=name, mode=mode, columns=columns)
+    silver = SilverTable(warehouse, spec, name=name, mode=mode, columns=columns, sequence=sequence_columns,
+                         null_updates=null_updates)
     bronze_schema = warehouse.read(bronze_table).schema
     stream = stream_bronze(spark, warehouse, bronze_table, bronze_schema)
     if max_files_per_batch:
@@ -240,13 +247,15 @@ def build_silver(
 
 
 def silver_from_changes(staged: DataFrame, spec: DatasetSpec, *, mode: str = IGNORE_NULLS,
-                        columns: Sequence[str] | None = None) -> DataFrame:
+                        columns: Sequence[str] | None = None,
+                        sequence_columns: str | Sequence[str] = SEQUENCE) -> DataFrame:
     """One-shot silver rows from staged rows (rules applied), without storing."""
     check_fail(staged, spec.name, spec.rules_for("fail"))
     kept = apply_drop(staged, spec.rules_for("drop"))
     keys = list(spec.keys or ())
     cols = [c for c in spec.columns if c not in set(keys)]
-    state = reduce_changes(kept, keys, cols, F.col(SEQUENCE), mode)
+    seq_cols = (sequence_columns,) if isinstance(sequence_columns, str) else tuple(sequence_columns)
+    state = reduce_changes(kept, keys, cols, sequence(*seq_cols), mode)
     out = current_rows(state, keys, cols, mode)
     return out.select(*(columns or spec.columns))
 

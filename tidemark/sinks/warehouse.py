@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,20 +46,46 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._generations: dict[str, int] = {}
         if database != "default":
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
 
+    # A full refresh starts a table over in a new generation: new data and
+    # checkpoint directories, while the old ones stay untouched for the
+    # operator to archive or remove.
+    def _generation_log(self, name: str) -> str:
+        return f"{self.root}/_generations/{name}"
+
+    def generation(self, name: str) -> int:
+        if name not in self._generations:
+            try:
+                row = self.spark.read.parquet(self._generation_log(name)).agg({"generation": "max"}).first()
+                self._generations[name] = int(row[0]) if row and row[0] is not None else 0
+            except AnalysisException:
+                self._generations[name] = 0
+        return self._generations[name]
+
+    def reset(self, name: str) -> int:
+        """Start ``name`` over: forget its progress and content (full refresh)."""
+        nxt = self.generation(name) + 1
+        self.spark.createDataFrame([(nxt,)], "generation int").write.mode("append").parquet(self._generation_log(name))
+        self._generations[name] = nxt
+        if self.exists(name):
+            kind = self.spark.catalog.getTable(f"{self.database}.{name}").tableType
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+        return nxt
+
     def path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return f"{self.root}/tables/{name}/g{self.generation(name)}"
 
     def checkpoint(self, name: str, flow: str = "main") -> str:
-        return f"{self.root}/_checkpoints/{name}/{flow}"
+        return f"{self.root}/_checkpoints/{name}/g{self.generation(name)}/{flow}"
 
     def qualified(self, name: str) -> str:
         return f"{_ident(self.database)}.{_ident(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def declare(
         self,

@@ -31,6 +31,9 @@ class CsvDialect:
     escape: str = '"'
     header: bool = True
     skip_rows: int = 0
+    # Timestamps: the accepted literal (regex) and how to read it.
+    timestamp_literal: str = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+    timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ssX"
 
     def parse_options(self) -> dict[str, str]:
         """Options for ``from_csv`` and the CSV reader."""
