@@ -13,25 +13,37 @@ from pyspark.sql.types import ArrayType, StructType
 COLLISIONS = ("error", "prefix", "overwrite")
 
 
-def flatten_structs(df: DataFrame, on_collision: str = "error") -> DataFrame:
-    """Replace each top-level struct column by its fields, appended at the end.
-
-    Fields keep their own names. A field whose name is already taken raises,
-    unless ``on_collision`` is ``prefix`` (the field becomes
-    ``<struct>_<field>``) or ``overwrite`` (the later column wins).
+def flatten_structs(df: DataFrame, on_collision: str = "error", in_place: bool = False) -> DataFrame:
+    """Replace each top-level struct column by its fields.
+
+    By default the fields are appended after the other columns; with
+    ``in_place`` they take the struct's position, so repeated flattening
+    keeps leaves in depth-first order. Fields keep their own names. A field
+    whose name is already taken raises, unless ``on_collision`` is ``prefix``
+    (the field becomes ``<struct>_<field>``) or ``overwrite`` (the later
+    column wins).
     """
     if on_collision not in COLLISIONS:
         raise ValueError(f"on_collision must be one of {COLLISIONS}")
     structs = [f for f in df.schema.fields if isinstance(f.dataType, StructType)]
     if not structs:
         return df
-    out: dict[str, object] = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields
-                              if not isinstance(f.dataType, StructType)}
-    for s in structs:
+    if in_place:
+        order = df.schema.fields
+    else:
+        order = [f for f in df.schema.fields if not isinstance(f.dataType, StructType)] + structs
+    out: dict[str, object] = {}
+    plain = {f.name for f in df.schema.fields if not isinstance(f.dataType, StructType)}
+    for s in order:
+        if not isinstance(s.dataType, StructType):
+            if s.name in out and on_collision == "overwrite":
+                out.pop(s.name)
+            out[s.name] = F.col(f"`{s.name}`")
+            continue
         for field in s.dataType.fields:
             name = field.name
             col = F.col(f"`{s.name}`").getField(name)
-            if name in out:
+            if name in out or (in_place and name in plain):
                 if on_collision == "error":
                     raise ValueError(f"field {s.name}.{name} collides with an existing column {name!r}")
                 if on_collision == "prefix":
@@ -57,13 +69,13 @@ def explode_arrays(df: DataFrame) -> DataFrame:
     return df
 
 
-def flatten_nested(df: DataFrame, on_collision: str = "error") -> DataFrame:
+def flatten_nested(df: DataFrame, on_collision: str = "error", in_place: bool = False) -> DataFrame:
     """One level of flattening: arrays become rows, then structs become columns.
 
     An array of structs becomes a struct column, which a further call
     flattens.
     """
-    return flatten_structs(explode_arrays(df), on_collision=on_collision)
+    return flatten_structs(explode_arrays(df), on_collision=on_collision, in_place=in_place)
 
 
 def is_flat(df: DataFrame) -> bool:
@@ -71,9 +83,9 @@ def is_flat(df: DataFrame) -> bool:
 
 
 def flatten_recursive(df: DataFrame, on_collision: str = "error", max_depth: int = 64) -> DataFrame:
-    """Flatten until no struct or array column is left."""
+    """Flatten until no struct or array column is left; leaves keep depth-first order."""
     for _ in range(max_depth):
         if is_flat(df):
             return df
-        df = flatten_nested(df, on_collision=on_collision)
+        df = flatten_nested(df, on_collision=on_collision, in_place=True)
     raise ValueError(f"still nested after {max_depth} levels")
