@@ -13,7 +13,9 @@ from pyspark.sql.types import ArrayType, StructType
 COLLISIONS = ("error", "prefix", "overwrite")
 
 
-def flatten_structs(df: DataFrame, on_collision: str = "error", in_place: bool = False) -> DataFrame:
+def flatten_structs(
+    df: DataFrame, on_collision: str = "error", in_place: bool = False, only: set[str] | None = None
+) -> DataFrame:
     """Replace each top-level struct column by its fields.
 
     By default the fields are appended after the other columns; with
@@ -21,21 +23,25 @@ def flatten_structs(df: DataFrame, on_collision: str = "error", in_place: bool =
     keeps leaves in depth-first order. Fields keep their own names. A field
     whose name is already taken raises, unless ``on_collision`` is ``prefix``
     (the field becomes ``<struct>_<field>``) or ``overwrite`` (the later
-    column wins).
+    column wins). ``only`` limits flattening to the named columns.
     """
     if on_collision not in COLLISIONS:
         raise ValueError(f"on_collision must be one of {COLLISIONS}")
-    structs = [f for f in df.schema.fields if isinstance(f.dataType, StructType)]
+
+    def splits(f) -> bool:
+        return isinstance(f.dataType, StructType) and (only is None or f.name in only)
+
+    structs = [f for f in df.schema.fields if splits(f)]
     if not structs:
         return df
     if in_place:
         order = df.schema.fields
     else:
-        order = [f for f in df.schema.fields if not isinstance(f.dataType, StructType)] + structs
+        order = [f for f in df.schema.fields if not splits(f)] + structs
     out: dict[str, object] = {}
-    plain = {f.name for f in df.schema.fields if not isinstance(f.dataType, StructType)}
+    plain = {f.name for f in df.schema.fields if not splits(f)}
     for s in order:
-        if not isinstance(s.dataType, StructType):
+        if not splits(s):
             if s.name in out and on_collision == "overwrite":
                 out.pop(s.name)
             out[s.name] = F.col(f"`{s.name}`")
@@ -72,10 +78,11 @@ def explode_arrays(df: DataFrame) -> DataFrame:
 def flatten_nested(df: DataFrame, on_collision: str = "error", in_place: bool = False) -> DataFrame:
     """One level of flattening: arrays become rows, then structs become columns.
 
-    An array of structs becomes a struct column, which a further call
-    flattens.
+    Only columns that were structs before the step are split, so an array
+    of structs becomes a struct column, which a further call flattens.
     """
-    return flatten_structs(explode_arrays(df), on_collision=on_collision, in_place=in_place)
+    structs = {f.name for f in df.schema.fields if isinstance(f.dataType, StructType)}
+    return flatten_structs(explode_arrays(df), on_collision=on_collision, in_place=in_place, only=structs)
 
 
 def is_flat(df: DataFrame) -> bool:

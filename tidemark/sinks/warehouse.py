@@ -123,8 +123,13 @@ class Warehouse:
         return None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table by name, falling back to its path in a new session."""
+        """Read a table by name, falling back to its path in a new session.
+
+        The table is refreshed first: streams append files behind the
+        catalog's back, and a cached listing would hide them.
+        """
         if self.exists(name):
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
             return self.spark.table(self.qualified(name))
         reader = self.spark.read
         if schema is not None:
