@@ -102,11 +102,11 @@ def read_bronze(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table)
 
 
-def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema) -> DataFrame:
-    """A bronze table's appended rows as a stream (committed files only)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFileAge", src.KEEP_FILES_FOREVER)
-        .format("parquet")
-        .load(warehouse.path(table))
-    )
+def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema,
+                  max_files: int | None = None) -> DataFrame:
+    """A bronze table's appended rows as a stream (committed files only),
+    optionally capped at ``max_files`` files per micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", src.KEEP_FILES_FOREVER)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files)))
+    return reader.format("parquet").load(warehouse.path(table))

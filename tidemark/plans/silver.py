@@ -8,8 +8,10 @@ Parquet has no MERGE, so a silver table is stored as
 ``_snapshots/v=<n>``
     the merged state after batch ``n``: the previous snapshot plus every
     later batch, reduced again. Written to a new directory, then recorded
-    in ``_versions``; a crash before the record leaves the old version
-    published and the next run redoes the merge.
+    in ``_versions`` with its path; a crash before the record leaves the old
+    version published and the next run redoes the merge. When a table's
+    first run brings a single batch, that batch already is the state and is
+    recorded without being rewritten.
 ``_rule_metrics/batch_id=<n>``
     rule counts of each batch, replaced when a batch is replayed.
 
@@ -125,12 +127,16 @@ class SilverTable:
         return metrics
 
     # -- versions ----------------------------------------------------------
-    def published_version(self) -> int | None:
+    def _published(self) -> tuple[int, str] | None:
         versions = _read_or_none(self.spark, self.versions_path)
         if versions is None:
             return None
-        row = versions.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        row = versions.orderBy(F.col("version").desc()).select("version", "path").first()
+        return None if row is None else (int(row["version"]), row["path"])
+
+    def published_version(self) -> int | None:
+        published = self._published()
+        return None if published is None else published[0]
 
     def _changes_after(self, version: int | None) -> DataFrame | None:
         changes = _read_or_none(self.spark, self.changes_path)
@@ -140,37 +146,43 @@ class SilverTable:
             changes = changes.where(F.col("batch_id") > F.lit(version))
         return changes
 
-    def state(self, version: int | None = None) -> DataFrame | None:
-        """The stored state at ``version`` (default: the published one)."""
-        v = self.published_version() if version is None else version
-        if v is None:
+    def state(self) -> DataFrame | None:
+        """The published state (column versions per key), or None before the first run."""
+        published = self._published()
+        if published is None:
             return None
-        return self.spark.read.parquet(f"{self.snapshots_path}/v={v}")
+        return self.spark.read.parquet(published[1])
 
     def publish(self) -> int | None:
         """Merge batches newer than the published snapshot into a new snapshot."""
-        current = self.published_version()
+        published = self._published()
+        current = None if published is None else published[0]
         changes = self._changes_after(current)
         if changes is None:
             return current
-        latest = changes.agg(F.max("batch_id").alias("b")).first()["b"]
-        if latest is None:
-            self._point_view(current)
+        new_batches = sorted(r["batch_id"] for r in changes.select("batch_id").distinct().collect())
+        if not new_batches:
+            self._point_view(published)
             return current
-        parts = changes.drop("batch_id")
-        base = self.state(current)
-        if base is not None:
-            parts = base.unionByName(parts)
-        merged = merge_states(parts, self.keys)
-        merged.write.mode("overwrite").parquet(f"{self.snapshots_path}/v={latest}")
-        self.spark.createDataFrame([(int(latest),)], "version bigint").write.mode("append").parquet(self.versions_path)
-        self._point_view(int(latest))
-        return int(latest)
-
-    def _point_view(self, version: int | None) -> None:
-        if version is None:
+        latest = int(new_batches[-1])
+        if published is None and len(new_batches) == 1:
+            path = f"{self.changes_path}/batch_id={latest}"
+        else:
+            parts = changes.drop("batch_id")
+            if published is not None:
+                parts = self.spark.read.parquet(published[1]).unionByName(parts)
+            path = f"{self.snapshots_path}/v={latest}"
+            merge_states(parts, self.keys).write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(latest, path)], "version bigint, path string").write.mode("append").parquet(
+            self.versions_path
+        )
+        self._point_view((latest, path))
+        return latest
+
+    def _point_view(self, published: tuple[int, str] | None) -> None:
+        if published is None:
             return
-        path = f"{self.snapshots_path}/v={version}"
+        path = published[1]
         if self.mode == LATEST_ROW:
             cols = [f"`{ROW_STATE}`.v.`{c}` AS `{c}`" if c not in self.keys else f"`{c}`"
                     for c in self.published_columns]
@@ -213,7 +225,7 @@ def build_silver(
     name: str | None = None,
     mode: str = IGNORE_NULLS,
     columns: Sequence[str] | None = None,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int | None = 1000,
     sequence_columns: str | Sequence[str] = SEQUENCE,
     null_updates: Sequence[str] = (),
 ) -> SilverRun:
@@ -221,20 +233,13 @@ def build_silver(
 
     Rules are applied to each micro-batch of staged rows, the surviving rows
     are reduced per key and stored, and the snapshot is merged once at the
-    end of the run.
+    end of the run. Micro-batches read at most ``max_files_per_batch`` bronze
+    files, so a large backlog is taken in bounded steps.
     """
     silver = SilverTable(warehouse, spec, name=name, mode=mode, columns=columns, sequence=sequence_columns,
                          null_updates=null_updates)
     bronze_schema = warehouse.read(bronze_table).schema
-    stream = stream_bronze(spark, warehouse, bronze_table, bronze_schema)
-    if max_files_per_batch:
-        stream = (
-            spark.readStream.schema(bronze_schema)
-            .option("maxFileAge", "36500d")
-            .option("maxFilesPerTrigger", str(max_files_per_batch))
-            .format("parquet")
-            .load(warehouse.path(bronze_table))
-        )
+    stream = stream_bronze(spark, warehouse, bronze_table, bronze_schema, max_files=max_files_per_batch)
     metrics: list[dict] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
