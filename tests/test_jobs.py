@@ -179,3 +179,23 @@ def test_expectation_failed_is_raised_by_plain_check(spark):
     with pytest.raises(ExpectationFailed):
         check_fail(df, "visits", [Rule("positive cost", "cost >= 0", "fail")])
     assert df.where(F.col("cost") < 0).count() == 1
+
+
+def test_merge_shuffles_only_the_changes(spark, root):
+    z = LandingZone(root=f"file:{root}/landing")
+    wh = wh_for(spark, root)
+    bronze = BronzeSpec(folder="visits")
+    for day in (1, 2, 3):
+        land(root, {f"visits/{day}.csv": f"ID,P,COST,NOTE\nv{day},p1,{day},x\nv1,p1,,n{day}\n"}, day=day)
+        ingest_bronze(spark, z, bronze, wh)
+        build_silver(spark, wh, SPEC, bronze.table_name)
+    table = SilverTable(wh, SPEC)
+    assert silver_rows(spark, wh) == [("v1", "p1", 1.0, "n3"), ("v2", "p1", 2.0, "x"), ("v3", "p1", 3.0, "x")]
+    from tidemark.functions.latest import KEY
+    from tidemark.operators.upsert import merge_keyed, merge_states
+
+    changes = table._changes_after(None).drop("batch_id")
+    cols = [c for c in changes.columns if c not in (KEY, "visit_id")]
+    incoming = merge_states(changes.repartition(4, KEY), [KEY, "visit_id"])
+    plan = merge_keyed(table.state(), incoming, ["visit_id"], cols)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

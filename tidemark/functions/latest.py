@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 SEQ = "s"
 VAL = "v"
+KEY = "__key"
 
 
 def version(value: Column, seq: Column) -> Column:
@@ -51,3 +52,13 @@ def sequence(*cols: str | Column) -> Column:
     if len(parts) == 1:
         return parts[0]
     return F.struct(*[p.alias(f"_{i}") for i, p in enumerate(parts)])
+
+
+def key_encoding(keys: Sequence[str]) -> Column:
+    """An exact, never-null text form of a (possibly composite) key.
+
+    Null key parts are left out of the JSON object, so ``(x, null)`` and
+    ``(null, x)`` stay apart while two null parts still match, as in
+    ``groupBy``. Stored states are bucketed and joined on it.
+    """
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))

@@ -70,6 +70,23 @@ def merge_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     return states.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
 
 
+def merge_keyed(base: DataFrame, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                key: str = "__key") -> DataFrame:
+    """Merge a stored state with newer reduced changes, one row per key each.
+
+    A full outer join on the encoded key followed by ``greatest`` per column
+    version: the same result as ``merge_states`` over their union, but when
+    ``base`` is bucketed on ``key`` only ``incoming`` is shuffled.
+    """
+    b, c = base.alias("b"), incoming.alias("c")
+    joined = b.join(c, on=F.col(f"b.{key}") == F.col(f"c.{key}"), how="full_outer")
+    return joined.select(
+        F.coalesce(F.col(f"b.{key}"), F.col(f"c.{key}")).alias(key),
+        *[F.coalesce(F.col(f"b.`{k}`"), F.col(f"c.`{k}`")).alias(k) for k in keys],
+        *[F.greatest(F.col(f"b.`{x}`"), F.col(f"c.`{x}`")).alias(x) for x in columns],
+    )
+
+
 def current_rows(state: DataFrame, keys: Sequence[str], columns: Sequence[str], mode: str = IGNORE_NULLS) -> DataFrame:
     """The published form of a state: keys, then each column's value."""
     if mode == IGNORE_NULLS:

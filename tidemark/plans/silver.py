@@ -6,12 +6,14 @@ Parquet has no MERGE, so a silver table is stored as
     each micro-batch's changes, already reduced to one state row per key.
     A replayed batch overwrites its own partition, so replays add nothing.
 ``_snapshots/v=<n>``
-    the merged state after batch ``n``: the previous snapshot plus every
-    later batch, reduced again. Written to a new directory, then recorded
-    in ``_versions`` with its path; a crash before the record leaves the old
-    version published and the next run redoes the merge. When a table's
-    first run brings a single batch, that batch already is the state and is
-    recorded without being rewritten.
+    the merged state after batch ``n``, bucketed by an exact encoding of the
+    key. A merge is a full outer join of the previous snapshot with the
+    newer batches (reduced once more), so only the changes are shuffled: the
+    state keeps its bucket layout from one version to the next. Written to a
+    new directory, then recorded in ``_versions``; a crash before the record
+    leaves the old version published and the next run redoes the merge.
+    When a table's first run brings a single batch, that batch already is
+    the state and is recorded without being rewritten.
 ``_rule_metrics/batch_id=<n>``
     rule counts of each batch, replaced when a batch is replayed.
 
@@ -29,10 +31,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.functions.latest import sequence
+from tidemark.functions.latest import KEY, key_encoding, sequence
 from tidemark.operators.parse import stage_records
 from tidemark.operators.quality import apply_drop, check_fail, observe_rules, observed_report
-from tidemark.operators.upsert import IGNORE_NULLS, LATEST_ROW, ROW_STATE, current_rows, merge_states, reduce_changes
+from tidemark.operators.upsert import (
+    IGNORE_NULLS,
+    LATEST_ROW,
+    ROW_STATE,
+    current_rows,
+    merge_keyed,
+    merge_states,
+    reduce_changes,
+)
 from tidemark.plans.bronze import stream_bronze
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.spec import DatasetSpec
@@ -73,7 +83,11 @@ class SilverTable:
         sequence: str | Sequence[str] = SEQUENCE,
         columns: Sequence[str] | None = None,
         null_updates: Sequence[str] = (),
+        buckets: int | None = None,
     ):
+        """``buckets`` sets how many buckets a snapshot is written in (default:
+        the session's shuffle partitions); size it so a bucket holds a few
+        hundred megabytes of state."""
         if not spec.keys:
             raise ValueError(f"{spec.name}: a silver table needs key columns")
         self.warehouse = warehouse
@@ -91,6 +105,7 @@ class SilverTable:
         self.snapshots_path = f"{root}/_snapshots"
         self.versions_path = f"{root}/_versions"
         self.metrics_path = f"{root}/_rule_metrics"
+        self.buckets = buckets
 
     # -- per micro-batch -------------------------------------------------
     def apply_batch(self, staged: DataFrame, batch_id: int) -> list[dict]:
@@ -107,7 +122,8 @@ class SilverTable:
         reduced = reduce_changes(kept, self.keys, self.columns, sequence(*self.sequence), self.mode,
                                  self.null_updates)
         (
-            reduced.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            reduced.withColumn(KEY, key_encoding(self.keys))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -127,12 +143,13 @@ class SilverTable:
         return metrics
 
     # -- versions ----------------------------------------------------------
-    def _published(self) -> tuple[int, str] | None:
+    def _published(self) -> tuple[int, str, int] | None:
+        """``(version, path, buckets)`` of the published state; buckets 0 when unbucketed."""
         versions = _read_or_none(self.spark, self.versions_path)
         if versions is None:
             return None
-        row = versions.orderBy(F.col("version").desc()).select("version", "path").first()
-        return None if row is None else (int(row["version"]), row["path"])
+        row = versions.orderBy(F.col("version").desc()).select("version", "path", "buckets").first()
+        return None if row is None else (int(row["version"]), row["path"], int(row["buckets"]))
 
     def published_version(self) -> int | None:
         published = self._published()
@@ -146,12 +163,23 @@ class SilverTable:
             changes = changes.where(F.col("batch_id") > F.lit(version))
         return changes
 
+    def _snapshot_table(self, version: int) -> str:
+        return f"{self.name}__state_v{version}"
+
+    def _read_snapshot(self, published: tuple[int, str, int]) -> DataFrame:
+        version, path, buckets = published
+        if not buckets:
+            return self.spark.read.parquet(path)
+        table = self._snapshot_table(version)
+        if not self.warehouse.exists(table):
+            schema = self.spark.read.parquet(path).schema
+            self.warehouse.declare(table, schema, location=path, bucket_by=(KEY, buckets))
+        return self.spark.table(self.warehouse.qualified(table))
+
     def state(self) -> DataFrame | None:
         """The published state (column versions per key), or None before the first run."""
         published = self._published()
-        if published is None:
-            return None
-        return self.spark.read.parquet(published[1])
+        return None if published is None else self._read_snapshot(published)
 
     def publish(self) -> int | None:
         """Merge batches newer than the published snapshot into a new snapshot."""
@@ -166,20 +194,31 @@ class SilverTable:
             return current
         latest = int(new_batches[-1])
         if published is None and len(new_batches) == 1:
-            path = f"{self.changes_path}/batch_id={latest}"
+            record = (latest, f"{self.changes_path}/batch_id={latest}", 0)
         else:
-            parts = changes.drop("batch_id")
+            n = (published[2] if published and published[2] else None) or self.buckets or int(
+                self.spark.conf.get("spark.sql.shuffle.partitions"))
+            state_cols = [c for c in changes.columns if c not in (KEY, "batch_id", *self.keys)]
+            incoming = merge_states(changes.drop("batch_id").repartition(n, KEY), [KEY, *self.keys])
             if published is not None:
-                parts = self.spark.read.parquet(published[1]).unionByName(parts)
-            path = f"{self.snapshots_path}/v={latest}"
-            merge_states(parts, self.keys).write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(latest, path)], "version bigint, path string").write.mode("append").parquet(
+                merged = merge_keyed(self._read_snapshot(published), incoming, self.keys, state_cols)
+            else:
+                merged = incoming
+            record = (latest, f"{self.snapshots_path}/v={latest}", n)
+            (
+                merged.write.mode("overwrite")
+                .bucketBy(n, KEY)
+                .sortBy(KEY)
+                .option("path", record[1])
+                .saveAsTable(self.warehouse.qualified(self._snapshot_table(latest)))
+            )
+        self.spark.createDataFrame([record], "version bigint, path string, buckets int").write.mode("append").parquet(
             self.versions_path
         )
-        self._point_view((latest, path))
+        self._point_view(record)
         return latest
 
-    def _point_view(self, published: tuple[int, str] | None) -> None:
+    def _point_view(self, published: tuple[int, str, int] | None) -> None:
         if published is None:
             return
         path = published[1]

@@ -96,12 +96,20 @@ class Warehouse:
         properties: Mapping[str, str] | None = None,
         location: str | None = None,
         partition_by: tuple[str, ...] = (),
+        bucket_by: tuple[str, int] | None = None,
     ) -> str:
-        """Register a Parquet table at its path unless it is registered already."""
+        """Register a Parquet table at its path unless it is registered already.
+
+        ``bucket_by=(column, n)`` declares files written bucketed (and sorted)
+        on that column, so joins and aggregations on it read without a shuffle.
+        """
         loc = location or self.path(name)
         parts = [f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema_ddl(schema)}) USING parquet"]
         if partition_by:
             parts.append("PARTITIONED BY (" + ", ".join(_ident(c) for c in partition_by) + ")")
+        if bucket_by:
+            col, n = bucket_by
+            parts.append(f"CLUSTERED BY ({_ident(col)}) SORTED BY ({_ident(col)}) INTO {int(n)} BUCKETS")
         parts.append(f"LOCATION {_sql_string(loc)}")
         if comment:
             parts.append(f"COMMENT {_sql_string(comment)}")
