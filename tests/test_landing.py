@@ -106,3 +106,14 @@ def test_trigger_cap_and_sizes():
         pass
     else:
         raise AssertionError("both caps must be refused")
+
+
+def test_bronze_plan_has_no_shuffle_and_no_python(spark, root):
+    from tidemark.plans.bronze import BronzeSpec, bronze_stream
+
+    z = make_zone(root)
+    plan = bronze_stream(spark, z, BronzeSpec(folder="enc"), streaming=False)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "Exchange" not in text
+    assert "EvalPython" not in text
+    assert "WholeStageCodegen" in text or "*(" in text
