@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.latest import SEQ, VAL, latest_non_null, latest_row, latest_value, version
+from tidemark.functions.latest import KEY, SEQ, VAL, key_encoding, latest_non_null, latest_row, latest_value, version
 
 IGNORE_NULLS = "ignore_nulls"
 LATEST_ROW = "latest_row"
@@ -184,13 +184,19 @@ def apply_deletes(
     one or more delete markers per key with their sequence. A column version
     survives only if it is newer than the key's latest delete; a key with no
     surviving value is removed. Deletes are reduced with ``max`` first, so
-    they merge like any other change.
+    they merge like any other change. When the state carries the encoded key
+    (stored states are bucketed on it) the join uses it, so only the deletes
+    are shuffled.
     """
-    latest_delete = deletes.groupBy(*keys).agg(F.max(delete_seq).alias("__deleted_at"))
-    cond = [state[k].eqNullSafe(latest_delete[k]) for k in keys]
-    joined = state.join(latest_delete, on=cond, how="left").select(
-        *[state[k] for k in keys], *[state[c] for c in columns], F.col("__deleted_at")
-    )
+    if KEY in state.columns:
+        latest_delete = deletes.groupBy(key_encoding(keys).alias(KEY)).agg(F.max(delete_seq).alias("__deleted_at"))
+        joined = state.join(latest_delete, KEY, "left")
+    else:
+        latest_delete = deletes.groupBy(*keys).agg(F.max(delete_seq).alias("__deleted_at"))
+        cond = [state[k].eqNullSafe(latest_delete[k]) for k in keys]
+        joined = state.join(latest_delete, on=cond, how="left").select(
+            *[state[k] for k in keys], *[state[c] for c in columns], F.col("__deleted_at")
+        )
     kept = [
         F.when(F.col("__deleted_at").isNull() | (F.col(c)[SEQ] > F.col("__deleted_at")), F.col(c)).alias(c)
         for c in columns
