@@ -122,6 +122,19 @@ def misfit_fields(fields: Column, schema: StructType, dialect: CsvDialect | None
     return F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
 
 
+def any_misfit(fields: Column, schema: StructType, dialect: CsvDialect | None = None) -> Column:
+    """True when some non-empty field is not a valid literal of its type.
+
+    A plain disjunction, so it stays in generated code; use
+    :func:`misfit_fields` when the misfit fields themselves are needed.
+    """
+    cond = F.lit(False)
+    for f in schema.fields:
+        if not isinstance(f.dataType, StringType):
+            cond = cond | (fields[f.name].isNotNull() & typed_field(fields[f.name], f.dataType, dialect).isNull())
+    return cond
+
+
 def rescued_json(fields: Column, schema: StructType, dialect: CsvDialect | None = None) -> Column:
     """JSON object of misfit fields, or null when every field fits its type."""
     misfits = misfit_fields(fields, schema, dialect)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.csv import field_count, misfit_fields, split_fields, typed_record
+from tidemark.functions.csv import any_misfit, field_count, misfit_fields, split_fields, typed_record
 from tidemark.spec import CsvDialect, DatasetSpec
 
 STAGE_BOOKKEEPING = ("inputFileName", "sequence_by", "fileMetadata")
@@ -89,6 +89,6 @@ def quarantine_lines(lines: DataFrame, spec: DatasetSpec, *, value_col: str = "v
     df = _parsed_once(lines, value_col, spec.schema, spec.dialect, text)
     reason = (
         F.when(field_count(F.col(value_col), spec.dialect) != F.lit(width), F.lit("field_count"))
-        .when(F.size(misfit_fields(F.col(text), spec.schema, spec.dialect)) > 0, F.lit("bad_value"))
+        .when(any_misfit(F.col(text), spec.schema, spec.dialect), F.lit("bad_value"))
     )
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(text)
