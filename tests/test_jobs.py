@@ -199,3 +199,14 @@ def test_merge_shuffles_only_the_changes(spark, root):
     incoming = merge_states(changes.repartition(4, KEY), [KEY, "visit_id"])
     plan = merge_keyed(table.state(), incoming, ["visit_id"], cols)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_drop_with_counts_records_dropped_rows(spark, root):
+    from tidemark.plans.checks import drop_with_counts
+
+    wh = wh_for(spark, root)
+    rows = spark.createDataFrame([("v1", "p1"), ("v2", None), ("v3", None)], "visit_id string, patient_id string")
+    kept = drop_with_counts(rows, SPEC, wh, "visits_kept")
+    assert [r.visit_id for r in kept.collect()] == ["v1"]
+    counts = [tuple(r) for r in wh.read("visits_kept_drop_counts").collect()]
+    assert counts == [("visits", "valid patient_id", 2, 0)]
