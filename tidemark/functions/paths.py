@@ -31,14 +31,14 @@ def strip_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
-def display_path(col: Column, root: str | None = None, alias: str | None = None) -> Column:
+def display_path(col: Column, root: str | None = None, alias: str | None = None, decode: bool = True) -> Column:
     """Decoded path of a file, optionally re-rooted.
 
     With ``root`` and ``alias``, a file below ``root`` is reported as
     ``alias`` followed by its path relative to ``root``; this keeps reports
     stable when the same landing zone is mounted at different places.
     """
-    path = decoded(path_part(col))
+    path = decoded(path_part(col)) if decode else path_part(col)
     if root is None or alias is None:
         return path
     base = strip_scheme(root)

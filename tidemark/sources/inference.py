@@ -117,3 +117,34 @@ def infer_folder_schema(
 def registry_ddl(schema: StructType) -> str:
     """Schema in registry form, ``struct<name:type,...>``."""
     return schema.simpleString()
+
+
+def infer_registry(
+    spark: SparkSession,
+    zone,
+    folders: list[str],
+    skip_rows: Mapping[str, int] | None = None,
+    *,
+    sample_fraction: float | None = None,
+) -> DataFrame:
+    """One inferred ``table_name, ddl`` row per dataset folder.
+
+    Column names come from the header of the folder's first file (by path);
+    types from :func:`infer_folder_schema`. One aggregate job per folder.
+    """
+    import csv
+
+    from tidemark.sources import landing
+
+    rows = []
+    for folder in folders:
+        skip = (skip_rows or {}).get(folder, 0)
+        numbered = landing.numbered_lines(spark, zone.folder(folder))
+        header = landing.header_lines(numbered, skip_rows=skip).orderBy(F.col("fileMetadata.file_path")).first()
+        if header is None:
+            continue
+        names = next(csv.reader([header["value"]]))
+        schema = infer_folder_schema(landing.data_lines(numbered, skip_rows=skip), names,
+                                     sample_fraction=sample_fraction)
+        rows.append((folder, registry_ddl(schema)))
+    return spark.createDataFrame(rows, "table_name string, ddl string")

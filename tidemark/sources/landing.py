@@ -74,8 +74,10 @@ class LandingZone:
     def folder(self, name: str = "") -> str:
         return self.root.rstrip("/") + ("/" + name.strip("/") if name else "")
 
-    def display(self, path: Column) -> Column:
-        return display_path(path, self.root, self.alias)
+    def display(self, path: Column, decode: bool = True) -> Column:
+        """A file's path as reports show it; ``decode`` for URL-encoded paths
+        (``_metadata``), off for paths a source reports as is."""
+        return display_path(path, self.root, self.alias, decode=decode)
 
     def display_folder(self, name: str = "") -> str:
         base = (self.alias or self.root).rstrip("/")
