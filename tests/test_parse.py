@@ -134,3 +134,18 @@ def test_parse_runs_csv_split_once_despite_filters(spark):
     parsed = parse_records(df, parse_schema(SCHEMA), CsvDialect()).where("record.a > 0 AND record.b <> 'q'")
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv") == 1
+
+
+def test_folder_schema_inference(spark):
+    from tidemark.sources.inference import infer_folder_schema
+
+    lines = ["1,02134,2024-01-02,1.5,2026-01-02T03:04:05Z,x", "2,10001,2024-02-30,N/A,,y", "3,,2024-03-01,2,,"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    names = ["ID", "Zip", "Day", "Amount", "At", "Note"]
+    strict = infer_folder_schema(df, names)
+    assert [f.dataType.simpleString() for f in strict.fields] == ["int", "string", "string", "string", "timestamp",
+                                                                   "string"]
+    loose = infer_folder_schema(df, names, tolerance=0.5)
+    assert [f.name for f in loose.fields] == ["id", "zip", "day", "amount", "at", "note"]
+    assert [f.dataType.simpleString() for f in loose.fields] == ["int", "string", "date", "double", "timestamp",
+                                                                  "string"]

@@ -35,6 +35,9 @@ from pyspark.sql.types import (
 from tidemark.functions.csv import split_fields, typed_field
 from tidemark.spec import CsvDialect
 
+# A number written with a leading zero: a code such as a ZIP, kept as text.
+LEADING_ZERO = r"^[+-]?0[0-9]"
+
 # Candidate types from narrowest to widest; string always fits.
 CANDIDATES: tuple[DataType, ...] = (IntegerType(), LongType(), DoubleType(), DateType(), TimestampType())
 
@@ -83,12 +86,16 @@ def infer_folder_schema(
     *,
     sample_fraction: float | None = None,
     seed: int = 17,
+    tolerance: float = 0.0,
 ) -> StructType:
-    """Narrowest type per column that all its non-empty values fit.
+    """Narrowest type per column that its non-empty values fit.
 
     ``data_lines`` has a ``value`` column of data lines. One aggregate pass
     (partial per task, then one small merge); with ``sample_fraction`` only a
-    Bernoulli sample of lines is looked at.
+    Bernoulli sample of lines is looked at. A type is chosen when at most
+    ``tolerance`` of the column's values do not fit it (those would parse as
+    null and be quarantined). Numbers written with a leading zero (``02134``)
+    are codes, not quantities, and keep the column text.
     """
     dialect = dialect or CsvDialect()
     names = [n.strip().lower() for n in header_names]
@@ -99,15 +106,20 @@ def infer_folder_schema(
     for i in range(len(names)):
         f = fields[f"c{i}"]
         for j, t in enumerate(CANDIDATES):
-            aggs.append(F.count_if(f.isNotNull() & typed_field(f, t, dialect).isNull()).alias(f"m{i}_{j}"))
+            misfit = f.isNotNull() & typed_field(f, t, dialect).isNull()
+            if isinstance(t, (IntegerType, LongType, DoubleType)):
+                misfit = misfit | f.rlike(LEADING_ZERO)
+            aggs.append(F.count_if(misfit).alias(f"m{i}_{j}"))
+        aggs.append(F.count_if(f.rlike(LEADING_ZERO)).alias(f"z{i}"))
         aggs.append(F.count(f).alias(f"n{i}"))
     row = lines.agg(*aggs).first()
     out = []
     for i, name in enumerate(names):
         chosen: DataType = StringType()
-        if row[f"n{i}"]:
+        n = row[f"n{i}"]
+        if n and not row[f"z{i}"]:
             for j, t in enumerate(CANDIDATES):
-                if row[f"m{i}_{j}"] == 0:
+                if row[f"m{i}_{j}"] <= tolerance * n:
                     chosen = t
                     break
         out.append(StructField(name, chosen))
@@ -126,6 +138,7 @@ def infer_registry(
     skip_rows: Mapping[str, int] | None = None,
     *,
     sample_fraction: float | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """One inferred ``table_name, ddl`` row per dataset folder.
 
@@ -145,6 +158,6 @@ def infer_registry(
             continue
         names = next(csv.reader([header["value"]]))
         schema = infer_folder_schema(landing.data_lines(numbered, skip_rows=skip), names,
-                                     sample_fraction=sample_fraction)
+                                     sample_fraction=sample_fraction, tolerance=tolerance)
         rows.append((folder, registry_ddl(schema)))
     return spark.createDataFrame(rows, "table_name string, ddl string")
