@@ -210,3 +210,52 @@ def test_drop_with_counts_records_dropped_rows(spark, root):
     assert [r.visit_id for r in kept.collect()] == ["v1"]
     counts = [tuple(r) for r in wh.read("visits_kept_drop_counts").collect()]
     assert counts == [("visits", "valid patient_id", 2, 0)]
+
+
+def test_bronze_stopped_mid_run_resumes_without_loss_or_repeats(spark, root):
+    import time
+
+    from tidemark.plans.bronze import bronze_stream
+    from tidemark.streaming.runner import start_to_path
+
+    z = LandingZone(root=f"file:{root}/landing")
+    wh = wh_for(spark, root)
+    files = {f"visits/{i}.csv": f"ID,P,COST,NOTE\nv{i},p{i},{i},x\nv{i},p{i},{i},x\n" for i in range(6)}
+    land(root, files, day=1)
+    bronze = BronzeSpec(folder="visits", cap=TriggerCap(max_files=1))
+    name = bronze.table_name
+    rows = bronze_stream(spark, z, bronze)
+    wh.declare(name, rows.schema)
+    query = start_to_path(rows, path=wh.path(name), checkpoint=wh.checkpoint(name), name="visits_interrupted")
+    deadline = time.time() + 60
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()  # stopped after its first micro-batch, possibly inside the next one
+    ingest_bronze(spark, z, bronze, wh)
+    got = sorted(r.inputFileName for r in wh.read(name).collect())
+    assert got == sorted([f"{i}.csv" for i in range(6)] * 2)
+
+
+def test_silver_batch_failing_after_its_write_is_replayed_cleanly(spark, root, monkeypatch):
+    z = LandingZone(root=f"file:{root}/landing")
+    wh = wh_for(spark, root)
+    bronze = BronzeSpec(folder="visits")
+    land(root, {"visits/a.csv": "ID,P,COST,NOTE\nv1,p1,10,x\nv2,p2,3,y\n"}, day=1)
+    ingest_bronze(spark, z, bronze, wh)
+    original = SilverTable.apply_batch
+    calls = {"n": 0}
+
+    def crash_once(self, staged, batch_id):
+        out = original(self, staged, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("lost after writing its changes")  # simulated failure
+        return out
+
+    monkeypatch.setattr(SilverTable, "apply_batch", crash_once)
+    with pytest.raises(Exception, match="lost after writing"):
+        build_silver(spark, wh, SPEC, bronze.table_name)
+    build_silver(spark, wh, SPEC, bronze.table_name)
+    assert silver_rows(spark, wh) == [("v1", "p1", 10.0, "x"), ("v2", "p2", 3.0, "y")]
+    totals = {r.rule: (r.violations, r.unknown) for r in SilverTable(wh, SPEC).rule_totals().collect()}
+    assert totals == {"valid patient_id": (0, 0), "positive cost": (0, 0)}
