@@ -85,12 +85,12 @@ def header_problems(
 def key_conflicts(staged: DataFrame, keys: Sequence[str], columns: Sequence[str], file_col: str = "file_path") -> DataFrame:
     """Keys that one file gives more than one distinct record for.
 
-    Exact repeats count once. The rows are shuffled once, by file: a file is
-    bounded in size, so no key however hot can pile up in one task, and both
-    aggregations then run without another exchange.
+    Exact repeats count once. Two aggregations: the first drops repeats
+    map-side and spreads rows by their whole content, the second counts
+    versions per file and key. Neither groups by file alone, so one very
+    large delivery, or one very hot key, is still spread over many tasks.
     """
-    by_file = staged.repartition(file_col)
-    distinct_rows = by_file.select(file_col, *keys, *[c for c in columns if c not in keys]).distinct()
+    distinct_rows = staged.select(file_col, *keys, *[c for c in columns if c not in keys]).distinct()
     return (
         distinct_rows.groupBy(file_col, *keys)
         .agg(F.count(F.lit(1)).alias("versions"))
