@@ -123,3 +123,34 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
     assert out.collect()[0]["a"] == "1999"
+
+
+def brute_force_history(rows):
+    """Intervals per key from a direct reading of the rule."""
+    out = []
+    for key in sorted({r[0] for r in rows}, key=repr):
+        mine = [r for r in rows if r[0] == key]
+        state, runs = [None, None], []
+        for seq in sorted({r[1] for r in mine}):
+            at = [r for r in mine if r[1] == seq]
+            for i in (0, 1):
+                vals = [r[2 + i] for r in at if r[2 + i] is not None]
+                if vals:
+                    state[i] = max(vals)
+            if not runs or runs[-1][0] != tuple(state):
+                runs.append((tuple(state), seq))
+        for j, (st, start) in enumerate(runs):
+            end = runs[j + 1][1] if j + 1 < len(runs) else None
+            out.append((key, *st, start, end))
+    return sorted(out, key=repr)
+
+
+def test_scd2_matches_brute_force_on_random_changes(spark):
+    rng = random.Random(11)
+    rows = [
+        (rng.choice([1, 2, None]), ts(rng.randint(1, 9)), rng.choice([None, "a", "b"]), rng.choice([None, "x", "y"]))
+        for _ in range(80)
+    ]
+    df = spark.createDataFrame(rows, "key int, seq timestamp, a string, b string")
+    got = sorted((tuple(r) for r in scd2_history(df, ["key"], "seq").collect()), key=repr)
+    assert got == brute_force_history(rows)
