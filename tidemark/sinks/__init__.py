@@ -1,0 +1 @@
+"""Where tables live: Parquet directories registered in the catalog."""

@@ -1,0 +1,2 @@
+"""Readers over landing folders (stream and batch), the file inventory, the
+schema registry and schema inference."""
