@@ -117,3 +117,10 @@ def test_bronze_plan_has_no_shuffle_and_no_python(spark, root):
     assert "Exchange" not in text
     assert "EvalPython" not in text
     assert "WholeStageCodegen" in text or "*(" in text
+
+
+def test_whole_file_lines_accept_windows_line_ends(spark):
+    from tidemark.sources.landing import split_lines
+
+    df = spark.createDataFrame([("H\r\na\r\n\r\nb\n",)], "value string")
+    assert df.select(split_lines(F.col("value"))).first()[0] == ["H", "a", "", "b"]

@@ -8,7 +8,7 @@ from tidemark.functions.csv import (
     typed_field,
     typed_record,
 )
-from tidemark.functions.latest import latest_non_null, latest_row, merge_versions, version
+from tidemark.functions.latest import key_encoding, latest_non_null, latest_row, version
 from tidemark.functions.paths import decoded, display_path, first_segment_below
 
 __all__ = [
@@ -17,8 +17,8 @@ __all__ = [
     "field_count",
     "first_segment_below",
     "latest_non_null",
+    "key_encoding",
     "latest_row",
-    "merge_versions",
     "rescued_json",
     "split_fields",
     "typed_field",

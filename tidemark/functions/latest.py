@@ -41,11 +41,6 @@ def latest_row(columns: Sequence[str], seq: Column) -> Column:
     return F.max(F.struct(seq.alias(SEQ), row.alias(VAL)))
 
 
-def merge_versions(name: str) -> Column:
-    """Aggregate that merges already-reduced versions of a column."""
-    return F.max(F.col(name)).alias(name)
-
-
 def sequence(*cols: str | Column) -> Column:
     """A sequence made of one or more ordering columns, compared left to right."""
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]

@@ -98,10 +98,6 @@ def ingest_many(
     return {name: wait(q, name) for name, q in started}
 
 
-def read_bronze(warehouse: Warehouse, table: str) -> DataFrame:
-    return warehouse.read(table)
-
-
 def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema,
                   max_files: int | None = None) -> DataFrame:
     """A bronze table's appended rows as a stream (committed files only),

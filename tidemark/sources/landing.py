@@ -185,8 +185,11 @@ def csv_data_lines(
 
 
 def split_lines(text: Column) -> Column:
-    """Array of the lines of a text; a final line end adds no empty line."""
-    parts = F.split(text, "\n", -1)
+    """Array of the lines of a text; a final line end adds no empty line.
+
+    Line ends are ``\n``, ``\r\n`` and ``\r``, as for Spark's line reader.
+    """
+    parts = F.split(text, "\r\n|\r|\n", -1)
     return F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
