@@ -259,3 +259,20 @@ def test_silver_batch_failing_after_its_write_is_replayed_cleanly(spark, root, m
     assert silver_rows(spark, wh) == [("v1", "p1", 10.0, "x"), ("v2", "p2", 3.0, "y")]
     totals = {r.rule: (r.violations, r.unknown) for r in SilverTable(wh, SPEC).rule_totals().collect()}
     assert totals == {"valid patient_id": (0, 0), "positive cost": (0, 0)}
+
+
+def test_bronze_partitioned_by_ingest_date_prunes_and_feeds_silver(spark, root):
+    z = LandingZone(root=f"file:{root}/landing")
+    wh = wh_for(spark, root)
+    bronze = BronzeSpec(folder="visits", partition_by=("ingestDate",))
+    land(root, {"visits/a.csv": "ID,P,COST,NOTE\nv1,p1,10,x\nv2,p2,3,y\n"}, day=1)
+    ingest_bronze(spark, z, bronze, wh)
+    table = wh.read(bronze.table_name)
+    assert table.columns[-1] == "ingestDate"
+    today = table.select(F.max("ingestDate")).first()[0]
+    pruned = table.where(F.col("ingestDate") == F.lit(today))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingestDate" in plan
+    assert pruned.count() == 2
+    build_silver(spark, wh, SPEC, bronze.table_name)
+    assert silver_rows(spark, wh) == [("v1", "p1", 10.0, "x"), ("v2", "p2", 3.0, "y")]

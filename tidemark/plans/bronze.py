@@ -27,7 +27,9 @@ class BronzeSpec:
 
     ``file_type`` is ``csv`` (data lines: header dropped) or ``text`` (every
     line, or every file when ``whole_text``). ``skip_rows`` preamble lines are
-    dropped before the header in both cases.
+    dropped before the header in both cases. ``partition_by`` (for example
+    ``("ingestDate",)``) lays the table out in directories per value, so a
+    reader filtering on it reads only those directories.
     """
 
     folder: str
@@ -41,6 +43,7 @@ class BronzeSpec:
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_PROPERTIES))
     options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
 
     @property
     def table_name(self) -> str:
@@ -69,13 +72,20 @@ def bronze_stream(spark: SparkSession, zone: LandingZone, spec: BronzeSpec, *, s
     return with_provenance(rows, zone.folder(spec.folder) + "/", extra=extra)
 
 
+def _declare(warehouse: Warehouse, spec: BronzeSpec, rows: DataFrame) -> str:
+    name = spec.table_name
+    ordered = rows.select(*[c for c in rows.columns if c not in spec.partition_by], *spec.partition_by)
+    warehouse.declare(name, ordered.schema, comment=spec.comment or f"Raw lines of {spec.folder} with file provenance",
+                      properties=spec.properties, partition_by=spec.partition_by)
+    return name
+
+
 def ingest_bronze(spark: SparkSession, zone: LandingZone, spec: BronzeSpec, warehouse: Warehouse) -> RunReport:
     """Load the files of one folder that arrived since the last run."""
     rows = bronze_stream(spark, zone, spec)
-    name = spec.table_name
-    warehouse.declare(name, rows.schema, comment=spec.comment or f"Raw lines of {spec.folder} with file provenance",
-                      properties=spec.properties)
-    return run_to_path(rows, path=warehouse.path(name), checkpoint=warehouse.checkpoint(name), name=name)
+    name = _declare(warehouse, spec, rows)
+    return run_to_path(rows, path=warehouse.path(name), checkpoint=warehouse.checkpoint(name), name=name,
+                       partition_by=spec.partition_by)
 
 
 def ingest_many(
@@ -90,11 +100,9 @@ def ingest_many(
     started = []
     for spec in specs:
         rows = bronze_stream(spark, zone, spec)
-        name = spec.table_name
-        warehouse.declare(name, rows.schema, comment=spec.comment or f"Raw lines of {spec.folder} with file provenance",
-                          properties=spec.properties)
+        name = _declare(warehouse, spec, rows)
         started.append((name, start_to_path(rows, path=warehouse.path(name), checkpoint=warehouse.checkpoint(name),
-                                            name=name)))
+                                            name=name, partition_by=spec.partition_by)))
     return {name: wait(q, name) for name, q in started}
 
 
