@@ -276,3 +276,17 @@ def test_bronze_partitioned_by_ingest_date_prunes_and_feeds_silver(spark, root):
     assert pruned.count() == 2
     build_silver(spark, wh, SPEC, bronze.table_name)
     assert silver_rows(spark, wh) == [("v1", "p1", 10.0, "x"), ("v2", "p2", 3.0, "y")]
+
+
+def test_replaced_table_reads_latest_version_in_a_new_session(spark, root):
+    wh = wh_for(spark, root)
+    for n in (1, 2):
+        materialize_table(spark.range(n).withColumnRenamed("id", "x"), wh, "counts")
+    assert wh.read("counts").count() == 2
+    spark.sql(f"DROP TABLE {wh.qualified('counts')}")  # as if the catalog were new
+    fresh = Warehouse(spark, wh.root, database=wh.database)
+    assert sorted(r.x for r in fresh.read("counts").collect()) == [0, 1]
+    by_year = spark.createDataFrame([(1, 2020), (2, 2021), (3, None)], "id int, year int")
+    part = materialize_table(by_year, wh, "by_year", partition_by=("year",))
+    plan = part.where("year = 2021")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and part.where("year = 2021").count() == 1

@@ -5,9 +5,8 @@ Plain Parquet has no transactions, so every write here is either
 
 * a streaming file sink (its ``_spark_metadata`` log makes appends
   exactly-once, and readers only see committed files), or
-* an overwrite of a directory that only this job writes, or
-* a new directory per published version, switched atomically by recording
-  the version after the directory is complete.
+* a new directory per published version, switched by recording the version
+  (and pointing the catalog at it) only after the directory is complete.
 
 Table names map to paths, so a fresh session can reopen everything written
 by an earlier one.
@@ -16,6 +15,7 @@ by an earlier one.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -134,7 +134,8 @@ class Warehouse:
         """Read a table by name, falling back to its path in a new session.
 
         The table is refreshed first: streams append files behind the
-        catalog's back, and a cached listing would hide them.
+        catalog's back, and a cached listing would hide them. A table that is
+        replaced on every run is read at its latest complete version.
         """
         if self.exists(name):
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
@@ -142,7 +143,54 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.current_location(name) or self.path(name))
+
+    def _version_log(self, name: str) -> str:
+        return f"{self.path(name)}/_versions"
+
+    def current_location(self, name: str) -> str | None:
+        """Directory of the latest complete version of a replaced table, if any."""
+        try:
+            log = self.spark.read.parquet(self._version_log(name))
+        except AnalysisException:
+            return None
+        row = log.orderBy(log["written_at"].desc()).select("location").first()
+        return None if row is None else row["location"]
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        *,
+        comment: str | None = None,
+        properties: Mapping[str, str] | None = None,
+        partition_by: tuple[str, ...] = (),
+    ) -> str:
+        """Replace a table's content without a moment where it is missing.
+
+        The new content is written to a fresh directory; only once that write
+        has committed is it recorded and the catalog table pointed at it. A
+        job that fails half-way leaves the previous version in place. Earlier
+        versions stay on disk for the operator's retention policy.
+        """
+        location = f"{self.path(name)}/_v{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(location)
+        self.spark.createDataFrame(
+            [(location,)], "location string"
+        ).selectExpr("location", "current_timestamp() AS written_at").write.mode("append").parquet(
+            self._version_log(name)
+        )
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_sql_string(location)}")
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        else:
+            ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+            self.declare(name, ordered.schema, comment=comment, properties=properties, location=location,
+                         partition_by=partition_by)
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        return location
 
     def point_view(self, name: str, select_sql: str) -> None:
         """(Re)define a view in the catalog, e.g. over a published version."""
@@ -157,16 +205,17 @@ def materialize_table(
     comment: str | None = None,
     properties: Mapping[str, str] | None = None,
     temporary: bool = False,
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store a batch result that is recomputed and replaced on every run.
 
-    A temporary result becomes a session view; a published one overwrites its
-    directory, so rerunning never appends a second copy.
+    A temporary result becomes a session view; a published one replaces the
+    table's content as a new version (see :meth:`Warehouse.replace`), so a
+    rerun never appends a second copy and a failed run never leaves the table
+    half-written.
     """
     if temporary:
         df.createOrReplaceTempView(name)
         return warehouse.spark.table(name)
-    df.write.mode("overwrite").parquet(warehouse.path(name))
-    warehouse.declare(name, df.schema, comment=comment, properties=properties)
-    warehouse.spark.sql(f"REFRESH TABLE {warehouse.qualified(name)}")
+    warehouse.replace(name, df, comment=comment, properties=properties, partition_by=partition_by)
     return warehouse.read(name)
