@@ -89,21 +89,39 @@ def ingest_bronze(spark: SparkSession, zone: LandingZone, spec: BronzeSpec, ware
 
 
 def ingest_many(
-    spark: SparkSession, zone: LandingZone, specs: list[BronzeSpec], warehouse: Warehouse
+    spark: SparkSession,
+    zone: LandingZone,
+    specs: list[BronzeSpec],
+    warehouse: Warehouse,
+    *,
+    max_concurrent: int = 8,
 ) -> dict[str, RunReport]:
     """Ingest several folders, one independent incremental stream each.
 
-    The streams run concurrently; each waits for its own backlog only.
+    Up to ``max_concurrent`` streams run at once, each waiting only for its
+    own backlog; a failing folder raises after the others of its wave have
+    finished, so their progress is kept.
     """
     from tidemark.streaming.runner import start_to_path, wait
 
-    started = []
-    for spec in specs:
-        rows = bronze_stream(spark, zone, spec)
-        name = _declare(warehouse, spec, rows)
-        started.append((name, start_to_path(rows, path=warehouse.path(name), checkpoint=warehouse.checkpoint(name),
-                                            name=name, partition_by=spec.partition_by)))
-    return {name: wait(q, name) for name, q in started}
+    reports: dict[str, RunReport] = {}
+    errors: list[Exception] = []
+    step = max(1, max_concurrent)
+    for i in range(0, len(specs), step):
+        started = []
+        for spec in specs[i:i + step]:
+            rows = bronze_stream(spark, zone, spec)
+            name = _declare(warehouse, spec, rows)
+            started.append((name, start_to_path(rows, path=warehouse.path(name), checkpoint=warehouse.checkpoint(name),
+                                                name=name, partition_by=spec.partition_by)))
+        for name, query in started:
+            try:
+                reports[name] = wait(query, name)
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return reports
 
 
 def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema,
