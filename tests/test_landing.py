@@ -124,3 +124,12 @@ def test_whole_file_lines_accept_windows_line_ends(spark):
 
     df = spark.createDataFrame([("H\r\na\r\n\r\nb\n",)], "value string")
     assert df.select(split_lines(F.col("value"))).first()[0] == ["H", "a", "", "b"]
+
+
+def test_inventory_walks_deep_trees(spark, root):
+    files = {f"ds/{y}/{m:02d}/{d:02d}/f.csv": "H\nx\n" for y in (2025, 2026) for m in (1, 2) for d in (1, 2, 3)}
+    files["ds/top.csv"] = ""
+    write_files(os.path.join(root, "landing"), files)
+    z = LandingZone(root=f"file:{root}/landing", alias="/landing")
+    got = {r.file_path for r in file_inventory(spark, z).collect()}
+    assert got == {"/landing/" + k for k in files}
