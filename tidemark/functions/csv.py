@@ -66,12 +66,10 @@ def split_fields(value: Column, schema: StructType, dialect: CsvDialect) -> Colu
 def field_count(value: Column, dialect: CsvDialect) -> Column:
     """Number of fields in a line: delimiters outside quoted sections, plus one."""
     q = re.escape(dialect.quote)
-    if dialect.escape == dialect.quote:
-        quoted = f"{q}[^{q}]*(?:{q}{q}[^{q}]*)*{q}"
-    else:
+    if dialect.escape != dialect.quote:
         e = re.escape(dialect.escape)
-        quoted = f"{q}[^{q}{e}]*(?:{e}.[^{q}{e}]*)*{q}"
-    bare = F.regexp_replace(value, quoted, "")
+        value = F.regexp_replace(value, f"{e}[{e}{q}]", "")
+    bare = F.regexp_replace(value, f"{q}[^{q}]*{q}", "")
     return F.length(bare) - F.length(F.replace(bare, F.lit(dialect.delimiter), F.lit(""))) + 1
 
 
@@ -133,9 +131,3 @@ def any_misfit(fields: Column, schema: StructType, dialect: CsvDialect | None =
         if not isinstance(f.dataType, StringType):
             cond = cond | (fields[f.name].isNotNull() & typed_field(fields[f.name], f.dataType, dialect).isNull())
     return cond
-
-
-def rescued_json(fields: Column, schema: StructType, dialect: CsvDialect | None = None) -> Column:
-    """JSON object of misfit fields, or null when every field fits its type."""
-    misfits = misfit_fields(fields, schema, dialect)
-    return F.when(F.size(misfits) > 0, F.to_json(misfits))

@@ -56,4 +56,5 @@ def key_encoding(keys: Sequence[str]) -> Column:
     ``(null, x)`` stay apart while two null parts still match, as in
     ``groupBy``. Stored states are bucketed and joined on it.
     """
-    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(*[F.col(k) for k in keys]), exact)

@@ -46,10 +46,3 @@ def display_path(col: Column, root: str | None = None, alias: str | None = None,
     return F.when(
         path.startswith(base + "/"), F.concat(F.lit(alias), F.substring(path, len(base) + 1, 1 << 30))
     ).otherwise(path)
-
-
-def first_segment_below(col: Column, root: str) -> Column:
-    """Name of the first-level folder below ``root`` that holds a path."""
-    base = strip_scheme(root)
-    rel = F.substring(decoded(path_part(col)), len(base) + 2, 1 << 30)
-    return F.when(F.instr(rel, "/") > 0, F.substring_index(rel, "/", 1))

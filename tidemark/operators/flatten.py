@@ -89,10 +89,8 @@ def is_flat(df: DataFrame) -> bool:
     return not any(isinstance(f.dataType, (StructType, ArrayType)) for f in df.schema.fields)
 
 
-def flatten_recursive(df: DataFrame, on_collision: str = "error", max_depth: int = 64) -> DataFrame:
+def flatten_recursive(df: DataFrame, on_collision: str = "error") -> DataFrame:
     """Flatten until no struct or array column is left; leaves keep depth-first order."""
-    for _ in range(max_depth):
-        if is_flat(df):
-            return df
+    while not is_flat(df):
         df = flatten_nested(df, on_collision=on_collision, in_place=True)
-    raise ValueError(f"still nested after {max_depth} levels")
+    return df

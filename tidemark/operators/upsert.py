@@ -182,8 +182,8 @@ def apply_deletes(
 
     ``state`` is an ``ignore_nulls`` state (column versions); ``deletes`` holds
     one or more delete markers per key with their sequence. A column version
-    survives only if it is newer than the key's latest delete; a key with no
-    surviving value is removed. Deletes are reduced with ``max`` first, so
+    survives only if it is newer than the key's latest delete; a deleted key with no
+    surviving value is removed. Keys without a delete stay, whatever they hold. Deletes are reduced with ``max`` first, so
     they merge like any other change. When the state carries the encoded key
     (stored states are bucketed on it) the join uses it, so only the deletes
     are shuffled.
@@ -201,11 +201,11 @@ def apply_deletes(
         F.when(F.col("__deleted_at").isNull() | (F.col(c)[SEQ] > F.col("__deleted_at")), F.col(c)).alias(c)
         for c in columns
     ]
-    out = joined.select(*keys, *kept)
-    alive = F.lit(False)
+    out = joined.select(*keys, *kept, "__deleted_at")
+    alive = F.col("__deleted_at").isNull()
     for c in columns:
         alive = alive | F.col(c).isNotNull()
-    return out.where(alive)
+    return out.where(alive).drop("__deleted_at")
 
 
 def apply_truncates(state: DataFrame, truncated_at: Column | None, columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ exactly once across runs and restarts.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,30 +99,13 @@ def ingest_many(
 ) -> dict[str, RunReport]:
     """Ingest several folders, one independent incremental stream each.
 
-    Up to ``max_concurrent`` streams run at once, each waiting only for its
-    own backlog; a failing folder raises after the others of its wave have
-    finished, so their progress is kept.
+    Up to ``max_concurrent`` streams run at once, and the next folder starts
+    as soon as one is done. A failing folder raises after all others have
+    finished, so their progress is kept and no stream is left running.
     """
-    from tidemark.streaming.runner import start_to_path, wait
-
-    reports: dict[str, RunReport] = {}
-    errors: list[Exception] = []
-    step = max(1, max_concurrent)
-    for i in range(0, len(specs), step):
-        started = []
-        for spec in specs[i:i + step]:
-            rows = bronze_stream(spark, zone, spec)
-            name = _declare(warehouse, spec, rows)
-            started.append((name, start_to_path(rows, path=warehouse.path(name), checkpoint=warehouse.checkpoint(name),
-                                                name=name, partition_by=spec.partition_by)))
-        for name, query in started:
-            try:
-                reports[name] = wait(query, name)
-            except Exception as exc:
-                errors.append(exc)
-    if errors:
-        raise errors[0]
-    return reports
+    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
+        runs = {spec.table_name: pool.submit(ingest_bronze, spark, zone, spec, warehouse) for spec in specs}
+    return {name: run.result() for name, run in runs.items()}
 
 
 def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema,

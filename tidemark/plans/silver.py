@@ -44,7 +44,7 @@ from tidemark.operators.upsert import (
     reduce_changes,
 )
 from tidemark.plans.bronze import stream_bronze
-from tidemark.sinks.warehouse import Warehouse
+from tidemark.sinks.warehouse import MISSING, Warehouse
 from tidemark.spec import DatasetSpec
 from tidemark.streaming.runner import RunReport, run_each_batch
 
@@ -56,7 +56,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet directory, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in MISSING:
+            raise
         return None
 
 

@@ -22,13 +22,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+#: Errors of a read that mean nothing has been written yet.
+MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def catalog_name(name: str) -> str:
+    """``name`` as the catalog takes it: other characters than letters, digits and ``_`` by their code."""
+    return re.sub(r"[^A-Za-z0-9_]", lambda m: f"_x{ord(m[0]):x}_", name)
 
 
 def _ident(name: str) -> str:
-    if not _NAME.match(name):
-        raise ValueError(f"not a plain identifier: {name!r}")
-    return f"`{name}`"
+    return f"`{catalog_name(name)}`"
 
 
 def _sql_string(text: str) -> str:
@@ -61,7 +65,9 @@ class Warehouse:
             try:
                 row = self.spark.read.parquet(self._generation_log(name)).agg({"generation": "max"}).first()
                 self._generations[name] = int(row[0]) if row and row[0] is not None else 0
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() not in MISSING:
+                    raise
                 self._generations[name] = 0
         return self._generations[name]
 
@@ -71,7 +77,7 @@ class Warehouse:
         self.spark.createDataFrame([(nxt,)], "generation int").write.mode("append").parquet(self._generation_log(name))
         self._generations[name] = nxt
         if self.exists(name):
-            kind = self.spark.catalog.getTable(f"{self.database}.{name}").tableType
+            kind = self.spark.catalog.getTable(f"{self.database}.{catalog_name(name)}").tableType
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
         return nxt
 
@@ -85,7 +91,7 @@ class Warehouse:
         return f"{_ident(self.database)}.{_ident(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return self.spark.catalog.tableExists(f"{self.database}.{catalog_name(name)}")
 
     def declare(
         self,
@@ -138,7 +144,7 @@ class Warehouse:
         replaced on every run is read at its latest complete version.
         """
         if self.exists(name):
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            self.spark.catalog.refreshTable(f"{self.database}.{catalog_name(name)}")
             return self.spark.table(self.qualified(name))
         reader = self.spark.read
         if schema is not None:
@@ -152,7 +158,9 @@ class Warehouse:
         """Directory of the latest complete version of a replaced table, if any."""
         try:
             log = self.spark.read.parquet(self._version_log(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in MISSING:
+                raise
             return None
         row = log.orderBy(log["written_at"].desc()).select("location").first()
         return None if row is None else row["location"]
@@ -183,7 +191,7 @@ class Warehouse:
         )
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_sql_string(location)}")
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            self.spark.catalog.refreshTable(f"{self.database}.{catalog_name(name)}")
         else:
             ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
             self.declare(name, ordered.schema, comment=comment, properties=properties, location=location,

@@ -11,21 +11,22 @@ Three ways of turning files into rows are offered:
 ``lines``
     One row per physical line, header and empty lines included. Splittable.
 ``csv_data_lines``
-    One row per data line: each file's header and empty lines are dropped by
-    Spark's CSV reader with field splitting switched off, so the line text is
-    kept exactly. Splittable, no shuffle; use it when no preamble is skipped.
+    One row per data line: each file's preamble, header and empty lines are
+    dropped and the line text is kept exactly. Splittable, no shuffle.
 ``numbered_lines``
     Reads each file whole and numbers its lines, which is exact however the
-    file would otherwise be split; needed to skip preamble lines or to report
-    line numbers. A file is then one unit of work, so it suits files up to a
+    file would otherwise be split; needed to report line numbers. A file is then one unit of work, so it suits files up to a
     few hundred megabytes, which is what landing exports are.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,6 +162,29 @@ def whole_files(
     return df.select("value", file_metadata().alias("fileMetadata"))
 
 
+def _after_first_lines(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Drop the first ``count`` lines of each file.
+
+    A split's lines arrive in order, and a file's first lines are in the split
+    that starts at byte 0, so no file has to be read whole.
+    """
+    current, seen = None, 0
+    for batch in batches:
+        meta = batch.column(batch.schema.get_field_index("fileMetadata"))
+        paths, starts = meta.field("file_path").dictionary_encode(), meta.field("file_block_start").to_numpy()
+        codes = paths.indices.to_numpy()
+        cuts = np.flatnonzero(np.concatenate(([True], (codes[1:] != codes[:-1]) | (starts[1:] != starts[:-1]), [True])))
+        keep = np.ones(len(batch), bool)
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True) if len(batch) else ():
+            split = (paths.dictionary[int(codes[first])].as_py(), int(starts[first]))
+            if split != current:
+                current, seen = split, 0
+            if starts[first] == 0:
+                keep[first:min(last, first + max(0, count - seen))] = False
+            seen += last - first
+        yield batch.filter(pa.array(keep))
+
+
 def csv_data_lines(
     spark: SparkSession,
     path: str,
@@ -168,20 +192,19 @@ def csv_data_lines(
     streaming: bool = False,
     cap: TriggerCap | None = None,
     header: bool = True,
+    skip_rows: int = 0,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Data lines of CSV files, unparsed: header and empty lines dropped.
+    """Data lines of CSV files, unparsed: preamble, header and empty lines dropped.
 
-    The CSV reader drops each file's first line and blank lines; splitting on
-    NUL with quoting off keeps every comma, quote and ``~`` of the line.
-    Lines holding only spaces count as blank here; use ``numbered_lines`` when
-    such lines must be kept.
+    The header is the line after ``skip_rows`` preamble lines, whatever it
+    holds. Lines of spaces are data. The preamble must lie in a file's first split.
     """
-    opts = {"header": str(header).lower(), "sep": "\u0000", "quote": "",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    opts.update(options or {})
-    df = _reader(spark, streaming, cap, opts).format("csv").schema("value STRING").load(path)
-    return df.select("value", file_metadata().alias("fileMetadata"))
+    rows = lines(spark, path, streaming=streaming, cap=cap, options=options)
+    first = skip_rows + (1 if header else 0)
+    if first:
+        rows = rows.mapInArrow(lambda batches: _after_first_lines(batches, first), rows.schema)
+    return rows.where(F.col("value") != F.lit(""))
 
 
 def split_lines(text: Column) -> Column:
@@ -240,13 +263,12 @@ def read_data_lines(
 ) -> DataFrame:
     """Data lines of the CSV files below ``path``, choosing the cheapest exact reader.
 
-    Without preamble and line numbers the splittable CSV reader is used;
-    otherwise files are numbered whole. The result has ``value`` and
+    Without line numbers files are read in splits; otherwise they are numbered whole. The result has ``value`` and
     ``fileMetadata``, plus ``line_no`` when asked for.
     """
-    if skip_rows == 0 and not with_line_numbers and header:
-        return csv_data_lines(spark, path, streaming=streaming, cap=cap, header=True, options=options)
+    if not with_line_numbers:
+        return csv_data_lines(spark, path, streaming=streaming, cap=cap, header=header, skip_rows=skip_rows,
+                              options=options)
     numbered = numbered_lines(spark, path, streaming=streaming, cap=cap, options=options)
     kept = data_lines(numbered, skip_rows=skip_rows, header=header)
-    cols = ["value", "fileMetadata"] + (["line_no"] if with_line_numbers else [])
-    return kept.select(*cols)
+    return kept.select("value", "fileMetadata", "line_no")

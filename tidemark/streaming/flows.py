@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.sinks.warehouse import Warehouse
+from tidemark.sinks.warehouse import MISSING, Warehouse
 from tidemark.streaming.runner import RunReport, run_each_batch
 
 FLOW_COLUMNS = ("_flow", "_batch_id")
@@ -63,7 +64,9 @@ class FlowTable:
         spark = self.warehouse.spark
         try:
             df = spark.read.parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in MISSING:
+                raise
             schema = self._schema or StructType()
             return spark.createDataFrame([], schema)
         return df if with_flow else df.drop(*FLOW_COLUMNS)

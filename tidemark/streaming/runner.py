@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 @dataclass
@@ -37,8 +38,25 @@ def _await(query: StreamingQuery, name: str) -> RunReport:
     exc = query.exception()
     if exc is not None:
         raise exc
-    progress = [p for p in query.recentProgress if p is not None]
-    return RunReport(name=name, batches=[dict(p) for p in progress])
+    batches = [dict(p) for p in query.recentProgress if p is not None]
+    for batch in batches:
+        # Spark counts lines as read; headers and the like are no input.
+        if WRITTEN in (batch.get("observedMetrics") or {}):
+            batch["numInputRows"] = int(batch["observedMetrics"][WRITTEN]["rows"])
+    return RunReport(name=name, batches=batches)
+
+
+WRITTEN = "written"
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query that keeps the progress of all its batches, not just the last hundred.
+
+    Spark reads the setting while the query runs, so it stays in the session.
+    """
+    spark.conf.set(PROGRESS_KEPT, str(2**31 - 1))
+    return writer.start()
 
 
 def start_to_path(
@@ -51,7 +69,8 @@ def start_to_path(
 ) -> StreamingQuery:
     """Start appending a stream to a Parquet directory (exactly-once file sink)."""
     writer = (
-        df.writeStream.format("parquet")
+        df.observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
+        .writeStream.format("parquet")
         .queryName(name)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -60,7 +79,7 @@ def start_to_path(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    return _start(writer, df.sparkSession)
 
 
 def wait(query: StreamingQuery, name: str) -> RunReport:
@@ -92,11 +111,10 @@ def run_each_batch(
     The handler must be idempotent per batch id: after a failure the same
     batch is handed over again.
     """
-    query = (
+    writer = (
         df.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
-        .start()
     )
-    return _await(query, name)
+    return _await(_start(writer, df.sparkSession), name)
