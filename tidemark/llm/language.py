@@ -88,10 +88,11 @@ class LanguageModel:
 
 def _sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     """About ``rows_per_language`` whole documents of each language, chosen by the hash of their id."""
+    # One row per language, as many as the model holds on the driver.
     sizes = docs.groupBy("lang").count()
     sizes = sizes.select("lang", (F.lit(rows_per_language) / F.col("count")).alias("_share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return docs.join(sizes, "lang").where(place < F.col("_share")).select("lang", "text")
+    return docs.join(F.broadcast(sizes), "lang").where(place < F.col("_share")).select("lang", "text")
 
 
 def fit_languages(docs: DataFrame, rows_per_language: int = TRAINING_ROWS, ridge: float = 1e-3) -> LanguageModel:
