@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 
 from .bitfilter import BitFilter
 from .components import components
+from .repeats import repeated_places
 from .tables import documents, saved
-from .textblocks import NOT_SPACE, prefix_sums, shingle_hashes, span_hashes, text_blocks, words
+from .textblocks import NOT_SPACE, mix, prefix_sums, shingle_hashes, span_hashes, text_blocks, words
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
+#: The hash-ordered prefix is extended by one token for so many in the set.
+MORE_SHARED = 12
+#: Shingles of the corpus for which one task compares prefix tokens.
+BUCKET_SHINGLES = 4 << 20
 #: Documents of a family that are compared in one task.
 BLOCK_DOCUMENTS = 64
 #: Odd factors that reorder the token hashes.
@@ -53,7 +58,7 @@ def least_shared(size: int) -> int:
 
 def more_shared(size: int) -> int:
     """By how many tokens the hash-ordered prefix is extended, so that as many must be shared."""
-    return max(1, size // 12)
+    return max(1, size // MORE_SHARED)
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -61,12 +66,11 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)))
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches):
         sets = shingle_sets(data, offsets)
-        heads = [s[: len(s) - least_shared(len(s)) + more_shared(len(s))] for s in sets]
         columns = [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([more_shared(least_shared(len(s))) for s in sets], pa.int32()), _lists(heads)], ["doc_id", "n_shingles", "signature", "needed", "prefix"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "signature"])
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -82,11 +86,21 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "doc_id bigint, tokens array<bigint>").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Documents that share enough tokens of their hash-ordered prefixes with others."""
-    tokens = classes.select("doc_id", "needed", F.explode("prefix").alias("token"))
-    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
-    return tokens.join(repeated, "token").groupBy("doc_id").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).where("n >= needed").select("doc_id")
+def _candidates(docs: DataFrame, heads: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Documents of ``firsts`` that share enough tokens of their hash-ordered prefixes with others."""
+    passing = BitFilter(firsts, "doc_id")
+
+    def prefixes(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        compared = passing.passes(rows.column("doc_id").to_numpy().view(np.uint64))
+        tokens = [s[: (len(s) - least_shared(len(s)) + more_shared(len(s))) * c] for s, c in zip(shingle_sets(data, offsets), compared.tolist(), strict=True)]
+        tokens_before = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int64)
+        return mix(np.concatenate(tokens)), np.arange(tokens_before[-1]), tokens_before
+
+    shingles = heads.agg(F.sum("n_shingles")).first()[0] or 0
+    found = repeated_places(docs, prefixes, max(4, shingles // BUCKET_SHINGLES), np.uint32)
+    shared = F.expr("aggregate(transform(runs, (x, i) -> IF(i % 2 = 0, 1 - x, x)), 0, (n, x) -> n + x)")
+    needed = F.expr(f"greatest(1, ceil({SIMILAR_PERCENT} * n_shingles / 100) div {MORE_SHARED})")
+    return found.join(heads.select("doc_id", "n_shingles"), "doc_id").where(shared >= needed).select("doc_id").join(firsts, "doc_id", "left_semi")
 
 
 def _rare_prefixes(sets: DataFrame) -> DataFrame:
@@ -179,11 +193,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     an id with another text, one counts.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    heads = saved(docs.mapInArrow(_prefixes, "doc_id bigint, n_shingles bigint, signature binary, needed int, prefix array<bigint>"), "shingle-prefixes")
+    heads = saved(docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, signature binary"), "shingle-signatures")
     classes = saved(heads.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first")), "shingle-classes")
-    firsts = heads.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    candidates = saved(_candidates(docs, heads, classes.select(F.col("first").alias("doc_id"))), "candidates")
 
-    sets = saved(_full_sets(docs, saved(_candidates(firsts), "candidates")), "shingle-sets")
+    sets = saved(_full_sets(docs, candidates), "shingle-sets")
     postings = saved(_rare_prefixes(sets), "rare-prefixes")
     leaders = saved(postings.groupBy("token").agg(F.min("doc_id").alias("a")), "prefix-leaders")
     families = components(postings.join(leaders, "token").select("a", F.col("doc_id").alias("b")))

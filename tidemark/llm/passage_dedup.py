@@ -16,11 +16,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bitfilter import BitFilter
+from .repeats import repeated_places
 from .tables import documents, saved
 from .textblocks import prefix_sums, span_hashes, spans, text_blocks
 
@@ -31,71 +31,17 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 #: Bytes of text whose names one task sorts.
 BUCKET_TEXT_BYTES = 8 << 20
 
-REQUEST = "bucket int, block bigint, kind int, names binary, places binary"
-ANSWER = "block bigint, kind int, names binary, places binary"
-NAMES, KNOWN, DOCUMENTS = 0, 1, 2
-
 Starts = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 
-def _requests(starts_of: Starts, length: int, buckets: int):
-    """Name the strings of ``length`` bytes at chosen places and send each name to its bucket, once per block."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for rows, data, offsets in text_blocks(batches, max_bytes=4 << 20):
-            block += 1
-            places = starts_of(rows, offsets)
-            names = span_hashes(prefix_sums(data), places, places + length)
-            order = np.argsort(names)
-            names, places = names[order], places[order].astype(np.uint32)
-            new = np.concatenate(([True], names[1:] != names[:-1]))[: len(names)]
-            alone = new & np.concatenate((new[1:], [True]))[: len(names)]
-            out = [(block % buckets, DOCUMENTS, rows.column("doc_id").to_numpy(), offsets), (block % buckets, KNOWN, names[:0], places[~alone])]
-            names, places = names[new], places[new]
-            bucket = (names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            out += [(k, NAMES, names[a:b], places[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            columns = list(zip(*out, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([block] * len(out), pa.int64()), pa.array(columns[1], pa.int32()), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[2:])], ["bucket", "block", "kind", "names", "places"])
-
-    return send
-
-
-def _answers(table: pa.Table) -> pa.Table:
-    """Keep the places whose name came from more than one block."""
-    kinds = table.column("kind").to_numpy()
-    names = [np.frombuffer(b, np.uint64) if kind == NAMES else np.zeros(0, np.uint64) for b, kind in zip(table.column("names").to_pylist(), kinds, strict=True)]
-    every = np.sort(np.concatenate(names))
-    repeated = np.unique(every[1:][every[1:] == every[:-1]])
-    places = table.column("places").to_pylist()
-    for k in np.flatnonzero(kinds == NAMES):
-        places[k] = np.frombuffer(places[k], np.uint32)[np.isin(names[k], repeated)].tobytes()
-    kept = [kind != NAMES or len(p) > 0 for kind, p in zip(kinds, places, strict=True)]
-    table = pa.table({"block": table.column("block"), "kind": table.column("kind"), "names": pa.array([b if kind == DOCUMENTS else b"" for b, kind in zip(table.column("names").to_pylist(), kinds, strict=True)], pa.binary()), "places": pa.array(places, pa.binary())})
-    return table.filter(pa.array(kept))
-
-
-def _per_document(table: pa.Table) -> pa.Table:
-    """Turn the places found in a block into runs (first, last, first, last, ...) within its documents."""
-    rows = table.to_pylist()
-    own = next(row for row in rows if row["kind"] == DOCUMENTS)
-    ids, offsets = np.frombuffer(own["names"], np.int64), np.frombuffer(own["places"], np.int64)
-    places = np.unique(np.concatenate([np.frombuffer(row["places"], np.uint32) for row in rows if row["kind"] != DOCUMENTS])).astype(np.int64)
-    owner = np.searchsorted(offsets, places, side="right") - 1
-    new = np.flatnonzero(np.concatenate(([True], (np.diff(places) != 1) | (np.diff(owner) != 0)))[: len(places)])
-    first, last, owner = places[new], places[np.append(new[1:], len(places))[: len(new)] - 1], owner[new]
-    runs = np.stack([first - offsets[owner], last - offsets[owner]], axis=1)
-    cuts = np.searchsorted(owner, np.arange(len(ids) + 1))
-    there = np.flatnonzero(np.diff(cuts))
-    return pa.table({"doc_id": pa.array(ids[there], pa.int64()), "runs": pa.array([runs[cuts[k] : cuts[k + 1]].ravel().tolist() for k in there], pa.list_(pa.int32()))})
-
-
 def repeated_strings(docs: DataFrame, starts_of: Starts, length: int, buckets: int, name: str) -> DataFrame:
     """(doc_id, ``name``): which strings that start at ``starts_of`` and have ``length`` bytes occur more than once among them, as runs of starts."""
-    answers = docs.mapInArrow(_requests(starts_of, length, buckets), REQUEST).groupBy("bucket").applyInArrow(_answers, ANSWER)
-    found = answers.groupBy("block").applyInArrow(_per_document, "doc_id bigint, runs array<int>")
-    return saved(found.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias(name)), name)
+
+    def named(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places = starts_of(rows, offsets)
+        return span_hashes(prefix_sums(data), places, places + length), places, offsets
+
+    return saved(repeated_places(docs, named, buckets).withColumnRenamed("runs", name), name)
 
 
 def _sampled(rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
