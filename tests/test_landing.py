@@ -1,12 +1,14 @@
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import functions as F
 
 from tests.conftest import write_files
 from tidemark.operators import audit
+from tidemark.plans.checks import find_duplicate_files
 from tidemark.sources import landing
-from tidemark.sources.inventory import dataset_folders, discover_datasets, file_inventory
+from tidemark.sources.inventory import dataset_folders, discover_datasets, file_inventory, hash_files
 from tidemark.sources.landing import LandingZone, TriggerCap, parse_size
 
 T0 = 1767225600  # 2026-01-01T00:00:00Z
@@ -77,16 +79,21 @@ def test_inventory_lists_empty_files_and_subfolders(spark, root):
     assert dataset_folders(spark, z) == ["enc", "pt"]
 
 
+def test_only_files_of_equal_size_are_hashed(spark, root):
+    write_files(os.path.join(root, "landing"), {"enc/a.csv": "H\n1\n", "enc/b.csv": "H\n2\n", "enc/long.csv": "H\n123\n", "enc/none.csv": "", "enc/nil.csv": ""})
+    z = LandingZone(root=f"file:{root}/landing", alias="/landing")
+    read = audit.files_of_equal_size(file_inventory(spark, z))
+    digests = {r.file_path: r.digest for r in hash_files(read, z).collect()}
+    assert digests == {f"/landing/enc/{n}.csv": hashlib.sha256(text).hexdigest() for n, text in (("a", b"H\n1\n"), ("b", b"H\n2\n"))}
+    assert find_duplicate_files(spark, z).where("first_path != '/landing/enc/nil.csv'").isEmpty()
+
+
 def test_duplicate_files_pairs_copies_and_empty_files(spark, root):
     files = dict(FILES)
     files["enc/empty2.csv"] = ""
     write_files(os.path.join(root, "landing"), files)
     z = LandingZone(root=f"file:{root}/landing", alias="/landing")
-    contents = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(z.root)
-        .select(z.display(F.col("path")).alias("file_path"), F.sha2(F.col("content"), 256).alias("digest"))
-    )
-    dups = audit.duplicate_files(audit.file_digests(contents, file_inventory(spark, z)))
+    dups = find_duplicate_files(spark, z)
     got = sorted(tuple(r) for r in dups.collect())
     assert got == [
         ("/landing/enc/a.csv", "/landing/enc/a.csv"),

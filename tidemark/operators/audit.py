@@ -20,12 +20,17 @@ from tidemark.spec import DatasetSpec
 EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
 
+def files_of_equal_size(inventory: DataFrame) -> DataFrame:
+    """Non-empty files that share their size with another: only these can be copies."""
+    sizes = inventory.where("file_size > 0").groupBy("file_size").count().where("count > 1")
+    return inventory.join(sizes.select("file_size"), "file_size", "left_semi").select(inventory.columns)
+
+
 def file_digests(contents: DataFrame, inventory: DataFrame) -> DataFrame:
     """``file_path, file_size, digest`` for every file of the inventory.
 
     ``contents`` holds ``file_path`` and ``digest`` (SHA-256 of the bytes) for
-    the non-empty files; empty files, which file scans skip, get the digest
-    of no bytes.
+    the non-empty files that were read; empty files get the digest of no bytes.
     """
     return inventory.join(contents, "file_path", "left").select(
         "file_path",
