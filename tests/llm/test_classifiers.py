@@ -7,7 +7,7 @@ import random
 from tidemark.llm.language import predict_languages
 from tidemark.llm.licences import scan_licences
 from tidemark.llm.quality import score_quality
-from tidemark.llm.toxicity import score_toxicity
+from tidemark.llm.toxicity import _choose, score_toxicity
 
 
 def test_quality_tells_prose_from_symbols(spark):
@@ -40,6 +40,14 @@ def test_toxicity_ignores_neutral_mentions_of_groups(spark):
     assert found[1000].score < 0.2 and found[1002].score == found[1003].score
 
 
+def test_toxic_features_do_not_depend_on_how_rows_are_dealt(spark):
+    # Made-up texts: every word but one is as common in toxic texts as in others.
+    rows = [(f"tree{i % 20} house{i % 7}" + " blargh" * (i % 40 < 4), int(i % 40 < 4)) for i in range(2000)]
+    learn = spark.createDataFrame(rows, "text string, label int")
+    whole, dealt = (set(_choose(learn.repartition(n)).tolist()) for n in (1, 100))
+    assert whole and dealt == whole
+
+
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     rng = random.Random(3)
     words = {"aa": ["the", "and", "with", "house"], "bb": ["der", "und", "mit", "häuser"], "cc": ["le", "et", "avec", "maisons"]}

@@ -83,7 +83,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = rows.column("label").to_numpy()[pairs // BUCKETS] == 1
         toxic += np.bincount(pairs[label] % BUCKETS, minlength=BUCKETS)
         other += np.bincount(pairs[~label] % BUCKETS, minlength=BUCKETS)
-    there = np.flatnonzero(toxic)
+    # Also those in no toxic document here: other tasks may have seen them in one.
+    there = np.flatnonzero(toxic + other)
     yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(toxic[there]), pa.array(other[there])], ["bucket", "toxic", "other"])
 
 
