@@ -58,6 +58,15 @@ def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     assert [found[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
 
 
+def test_languages_are_told_apart_behind_a_common_header(spark):
+    # Made-up texts that all begin with the same 1,200 bytes.
+    rng = random.Random(4)
+    words = {"aa": ["the", "and", "with", "house"], "bb": ["der", "und", "mit", "häuser"], "cc": ["le", "et", "avec", "maisons"]}
+    rows = [(i, "0123 header " * 100 + " ".join(rng.choice(words[lang]) for _ in range(300)), lang) for i, lang in enumerate(list(words) * 60)]
+    found = {row.doc_id: row.lang_pred for row in predict_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/c/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/b/c/d/y.py", None), ("a/b/c/z.py", "# Licensed under CC BY-NC 4.0.\ncode"), ("other/w.py", "unlicensed words"), (None, "text")]
     found = {row.path: (row.licence, row.found_in, row.folder) for row in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}

@@ -103,11 +103,14 @@ def fit_languages(docs: DataFrame, rows_per_language: int = TRAINING_ROWS, ridge
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32))
     ranked = sample.withColumn("_rank", F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)"))
     marks = []
-    for _, data, offsets in text_blocks(_lowered(ranked.where(F.col("_rank") <= LANDMARKS).select("text").toArrow().to_batches())):
-        owner, starts, ends = pieces(offsets)
-        first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else owner
-        if len(first):
-            marks.append(np.vstack([ngram_vectors(data, starts[k : k + 1], ends[k : k + 1]) for k in first]))
+    for rows, data, offsets in text_blocks(_lowered(ranked.where(F.col("_rank") <= LANDMARKS).select("text", F.xxhash64("text").alias("hash")).toArrow().to_batches())):
+        owner, _, ends = pieces(offsets)
+        there, first, counts = np.unique(owner, return_index=True, return_counts=True)
+        # Any piece of a text, as many texts may begin alike; a short last piece is extended to the front.
+        ends = ends[first + rows.column("hash").to_numpy()[there] % counts]
+        starts = np.maximum(ends - PIECE_BYTES, offsets[there])
+        if len(there):
+            marks.append(np.vstack([ngram_vectors(data, starts[k : k + 1], ends[k : k + 1]) for k in range(len(there))]))
     landmarks = np.vstack(marks) if marks else np.zeros((1, BUCKETS), np.float32)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     large = values > 1e-6
