@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .bitfilter import BitFilter
 from .tables import documents, saved
-from .textblocks import ALPHANUMERIC, ASCII_LOWER, prefix_sums, shingle_hashes, span_hashes, text_blocks, words
+from .textblocks import ALPHANUMERIC, ASCII_LOWER, shingle_hashes, span_hashes, text_blocks, words
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 4
@@ -34,7 +34,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of every item, with all its shingles."""
     for rows, data, offsets in text_blocks(batches):
         starts, ends, firsts = words(data, offsets, ALPHANUMERIC)
-        hashes = span_hashes(prefix_sums(data, lower=True), starts, ends)
+        hashes = span_hashes(data, starts, ends, lower=True)
         out: list[dict] = []
         for item, a, b in zip(rows.column("item_id").to_pylist(), firsts[:-1], firsts[1:], strict=True):
             size = min(WINDOW_WORDS, int(b - a))
@@ -54,7 +54,7 @@ def _shingles(docs: DataFrame, wanted: BitFilter, sizes: list[int]) -> DataFrame
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             starts, ends, firsts = words(data, offsets, ALPHANUMERIC)
-            hashes = span_hashes(prefix_sums(data, lower=True), starts, ends)
+            hashes = span_hashes(data, starts, ends, lower=True)
             limits = np.repeat(firsts[1:], np.diff(firsts))
             found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for size in sizes:
@@ -86,7 +86,7 @@ def _counts(docs: DataFrame, wanted: BitFilter, sizes: list[int]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_blocks(batches):
             starts, ends, _ = words(data, offsets, ALPHANUMERIC)
-            hashes = span_hashes(prefix_sums(data, lower=True), starts, ends)
+            hashes = span_hashes(data, starts, ends, lower=True)
             for size in sizes:
                 own = shingle_hashes(hashes, size)
                 found, n = np.unique(own[wanted.passes(own)], return_counts=True)

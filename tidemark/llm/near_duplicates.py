@@ -23,7 +23,7 @@ from .bitfilter import BitFilter
 from .components import components
 from .repeats import repeated_places
 from .tables import documents, saved
-from .textblocks import NOT_SPACE, mix, prefix_sums, shingle_hashes, span_hashes, text_blocks, words
+from .textblocks import NOT_SPACE, mix, shingle_hashes, span_hashes, text_blocks, words
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -40,7 +40,7 @@ ORDERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each document; a text of few words is one shingle."""
     starts, ends, firsts = words(data, offsets, NOT_SPACE)
-    hashes = span_hashes(prefix_sums(data, lower=True), starts, ends)
+    hashes = span_hashes(data, starts, ends, lower=True)
     shingles = shingle_hashes(hashes, SHINGLE_WORDS)
     found = []
     for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):

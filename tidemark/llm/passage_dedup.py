@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .bitfilter import BitFilter
 from .repeats import repeated_places
 from .tables import documents, saved
-from .textblocks import prefix_sums, span_hashes, spans, text_blocks
+from .textblocks import span_hashes, spans, text_blocks
 
 PASSAGE_BYTES = 200
 #: A perfect difference cover: every difference modulo 133 is one of two members.
@@ -39,7 +39,7 @@ def repeated_strings(docs: DataFrame, starts_of: Starts, length: int, buckets: i
 
     def named(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = starts_of(rows, offsets)
-        return span_hashes(prefix_sums(data), places, places + length), places, offsets
+        return span_hashes(data, places, places + length, longest=PASSAGE_BYTES), places, offsets
 
     return saved(repeated_places(docs, named, buckets).withColumnRenamed("runs", name), name)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .labelled import held_out, training_labels
 from .tables import documents, saved
-from .textblocks import NOT_SPACE, prefix_sums, span_hashes, text_blocks, words
+from .textblocks import NOT_SPACE, span_hashes, text_blocks, words
 
 STATISTICS = ("word_length", "word_spread", "upper", "digits", "marks", "symbols", "bars", "sentences", "lines", "accents", "distinct_words", "bare_words")
 #: Words of usual kind that are added to each text, so that short texts don't stand out by chance.
@@ -56,7 +56,7 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     out["word_spread"] = np.sqrt(np.maximum(per_document(letters**2, 2.6) - out["word_length"] ** 2, 0))
     last = data[np.maximum(ends - 1, 0)] if len(data) else data
     out["bare_words"] = per_document(((last | 32) >= 97) & ((last | 32) <= 122) | (last >= 128), 0.9)
-    hashes = span_hashes(prefix_sums(data, lower=True), starts, ends)
+    hashes = span_hashes(data, starts, ends, lower=True)
     key = np.sort((hashes >> np.uint64(24)) | (owner.astype(np.uint64) << np.uint64(40)))
     new = np.concatenate(([True], key[1:] != key[:-1]))[: len(key)]
     distinct = np.bincount((key[new] >> np.uint64(40)).astype(np.int64), minlength=len(sizes))

@@ -9,14 +9,17 @@ process, so they can be joined across tasks.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 2 << 20
+#: Bytes over which hashes share one running sum.
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
-_POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 _codes = np.arange(256)
 ASCII_LOWER = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
@@ -46,15 +49,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", max_byt
             first = last
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if len(_POWERS["up"]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-    return _POWERS["up"][:n], _POWERS["down"][:n]
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, modulo 2**64, for one piece and the longest span that starts in it."""
+    found = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(PIECE_BYTES + 1024, base, np.uint64)
+        steps[0] = 1
+        found.append(np.multiply.accumulate(steps))
+    return found[0], found[1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -70,15 +73,28 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82
 _LOWER_VALUES = _BYTE_VALUES[ASCII_LOWER]
 
 
-def prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Sums from which ``span_hashes`` takes the hash of any byte span."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * powers(len(data))[0], out=sums[1:])
-    return sums
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, longest: int = 32) -> np.ndarray:
+    """Hashes of byte spans with ascending starts; ``lower`` takes A-Z as a-z.
 
-
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
+    ``ends`` may have several rows, each with an end for every start. Spans of up
+    to ``longest`` bytes (1,000 at most) come from running sums over pieces of the
+    data, so that a text of any length needs little memory. Such sums have known
+    collisions between long strings, so longer spans are hashed by XXH3.
+    """
+    values, (up, down) = _LOWER_VALUES if lower else _BYTE_VALUES, _powers()
+    found = np.empty(ends.shape, np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + PIECE_BYTES, PIECE_BYTES))
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        first, own = k * PIECE_BYTES, np.s_[..., cuts[k] : cuts[k + 1]]
+        piece = data[first : first + PIECE_BYTES + longest]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(values[piece] * up[: len(piece)], out=sums[1:])
+        a, b = starts[own] - first, np.minimum(ends[own] - first, len(piece))
+        found[own] = mix((sums[b] - sums[a]) * down[a])
+    for k in zip(*np.nonzero(ends - starts > longest), strict=True):
+        span = data[starts[k[-1]] : ends[k]]
+        found[k] = xxhash.xxh3_64_intdigest((ASCII_LOWER[span] if lower else span).tobytes())
+    return found
 
 
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

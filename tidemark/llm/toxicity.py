@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .labelled import held_out, training_labels
 from .tables import documents, saved
-from .textblocks import ALPHANUMERIC, prefix_sums, span_hashes, text_blocks, words
+from .textblocks import ALPHANUMERIC, span_hashes, text_blocks, words
 
 #: Identity terms by kind; a term is swapped for the next of its kind.
 IDENTITY_TERMS = (
@@ -47,11 +47,12 @@ FEATURES = 600
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(document, bucket) of each word and word beginning; repeats are kept."""
     starts, ends, firsts = words(data, offsets, ALPHANUMERIC)
-    sums, owner = prefix_sums(data, lower=True), np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-    found, owners = [span_hashes(sums, starts, ends)], [owner]
-    for size in BEGINNINGS:
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
+    hashes = span_hashes(data, starts, np.vstack([ends, *(np.minimum(starts + size, ends) for size in BEGINNINGS)]), lower=True)
+    found, owners = [hashes[0]], [owner]
+    for size, beginnings in zip(BEGINNINGS, hashes[1:], strict=True):
         longer = ends - starts > size
-        found.append(span_hashes(sums, starts[longer], starts[longer] + size) ^ np.uint64(size))
+        found.append(beginnings[longer] ^ np.uint64(size))
         owners.append(owner[longer])
     return np.concatenate(owners), (np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
