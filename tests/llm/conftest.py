@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id bigint, text string, lang string, n_lines string"
+SCHEMA = "doc_id bigint, text string, _id string, n_lines string"
 
 
 def sentence(rng: random.Random, n: int) -> str:

@@ -28,7 +28,7 @@ def test_lines_stay_only_in_their_first_document(docs, texts):
         for line in texts[doc_id].split("\n"):
             owner.setdefault(key(line), doc_id)
     kept = dedup_lines(docs)
-    assert kept.columns == ["doc_id", "text", "lang", "n_lines", "n_dropped"]
+    assert kept.columns == ["doc_id", "text", "_id", "n_lines", "n_dropped"]
     for row in kept.collect():
         lines = texts[row.doc_id].split("\n")
         left = [line for line in lines if len(key(line)) < 10 or owner[key(line)] == row.doc_id]

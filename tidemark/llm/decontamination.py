@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bitfilter import BitFilter
-from .tables import documents, saved
+from .tables import documents, saved, without_ids
 from .textblocks import ALPHANUMERIC, ASCII_LOWER, shingle_hashes, span_hashes, text_blocks, words
 
 WINDOW_WORDS = 13
@@ -133,8 +133,7 @@ def is_contaminated() -> F.Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that are contaminated; rows without an id stay."""
-    bad = find_contamination(docs, benchmark).where(is_contaminated()).select(F.col("doc_id").alias("_id"))
-    return docs.join(bad, docs["doc_id"] == F.col("_id"), "left_anti")
+    return without_ids(docs, find_contamination(docs, benchmark).where(is_contaminated()).select("doc_id"))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

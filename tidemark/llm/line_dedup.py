@@ -24,6 +24,8 @@ from .textblocks import text_blocks
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Keys shorter than this many code points are never dropped.
 MIN_KEY_LENGTH = 10
+#: Column that brings a document's repeated lines to its text.
+REPEATED = "line_dedup_repeated_keys"
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -83,7 +85,7 @@ class LineRuns:
 def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches):
         texts, lines, dropped, data = [], [], [], data.tobytes()
-        known = rows.column("_repeated").to_pylist()
+        known = rows.column(REPEATED).to_pylist()
         for repeated, whole, a, b in zip(known, rows.column("text"), offsets[:-1], offsets[1:], strict=True):
             parts = data[a:b].split(b"\n")
             kept = parts
@@ -94,8 +96,8 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines.append(len(parts))
             dropped.append(len(parts) - len(kept))
         rows = rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-        columns = [rows.column(i) for i, name in enumerate(rows.schema.names) if name != "_repeated"]
-        names = [name for name in rows.schema.names if name != "_repeated"]
+        columns = [rows.column(i) for i, name in enumerate(rows.schema.names) if name != REPEATED]
+        names = [name for name in rows.schema.names if name != REPEATED]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())], [*names, "n_lines", "n_dropped"])
 
 
@@ -119,8 +121,8 @@ def dedup_lines(docs: DataFrame, batches: int = 3, fanout: int = 3) -> DataFrame
     for number in range(len(cuts) + 1):
         runs.add(keys.where(F.col("batch") == number))
     repeated = keys.join(runs.read(), "line_key").where("owner < doc_id")
-    repeated = repeated.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_key").alias("_repeated"))
-    joined = docs.join(repeated, docs["doc_id"] == F.col("_id"), "left").drop("_id")
+    repeated = repeated.groupBy(F.col("doc_id").alias("line_owner")).agg(F.collect_set("line_key").alias(REPEATED))
+    joined = docs.join(repeated, docs["doc_id"] == repeated["line_owner"], "left").drop(repeated["line_owner"])
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     return joined.mapInArrow(_rewrite, schema)
 

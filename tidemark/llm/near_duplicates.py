@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .bitfilter import BitFilter
 from .components import components
 from .repeats import repeated_places
-from .tables import documents, saved
+from .tables import documents, saved, without_ids
 from .textblocks import NOT_SPACE, mix, shingle_hashes, span_hashes, text_blocks, words
 
 SHINGLE_WORDS = 5
@@ -30,7 +30,7 @@ SIMILAR_PERCENT = 80
 #: The hash-ordered prefix is extended by one token for so many in the set.
 MORE_SHARED = 12
 #: Shingles of the corpus for which one task compares prefix tokens.
-BUCKET_SHINGLES = 4 << 20
+BUCKET_SHINGLES = 2 << 20
 #: Documents of a family that are compared in one task.
 BLOCK_DOCUMENTS = 64
 #: Odd factors that reorder the token hashes.
@@ -210,8 +210,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group; rows without an id stay."""
-    repeats = group_near_duplicates(docs).where("component_id != doc_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(repeats, docs["doc_id"] == F.col("_id"), "left_anti")
+    return without_ids(docs, group_near_duplicates(docs).where("component_id != doc_id").select("doc_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ sentence and its copy. A neutral mention of a group then does not raise a score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Labelled documents to learn from, those with the smallest id hashes; more are not read.
 TRAINING_ROWS = 30_000
 FEATURES = 600
+#: Texts with at least this score are predicted to be toxic.
+THRESHOLD = 0.7
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,30 +163,45 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, identity_terms: Sequence[
     return model.fit(x, found["label"].to_numpy(np.float64), swapped)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1, threshold: float = 0.7) -> DataFrame:
+def _scorer(docs: DataFrame, labels: DataFrame, folds: int, fold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray]]]:
+    """A function from batches of texts to their rows and scores."""
+    model = fit_classifier(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), training_labels(labels, "toxic", folds, fold))
+    place = docs.sparkSession.sparkContext.broadcast(model.place())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for rows, data, offsets in text_blocks(batches):
+            yield rows, model.score(presence(data, offsets, place.value, len(model.buckets)))
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) as ``labels`` (doc_id, toxic) marks it.
 
     Labels of the held-out fold are not learned from. Returns doc_id, held_out,
-    score (0 to 1) and predicted. A null or empty text has the score of a text
-    without any telling word; without labels this is the same for all.
+    score (0 to 1) and predicted, one row for each row of ``docs``, repeated ones
+    too. A null or empty text has the score of a text without any telling word;
+    without labels this is the same for all.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    model = fit_classifier(docs, training_labels(labels, "toxic", folds, fold))
-    place = docs.sparkSession.sparkContext.broadcast(model.place())
+    score = _scorer(docs, labels, folds, fold)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
-            score = model.score(presence(data, offsets, place.value, len(model.buckets)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
+        for rows, scores in score(batches):
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+
+    scored = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(apply, "doc_id bigint, score double")
+    return scored.select("doc_id", held_out(folds, fold).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
 
-    scored = docs.mapInArrow(apply, "doc_id bigint, score double")
-    return scored.select("doc_id", held_out(folds, fold).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+def drop_toxic(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:
+    """``docs`` (doc_id, text, ...) without the rows predicted to be toxic, in one pass over the texts."""
+    score = _scorer(docs, labels, folds, fold)
 
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, scores in score(batches):
+            yield rows.filter(pa.array(scores < THRESHOLD))
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be toxic; rows without an id stay."""
-    bad = score_toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_id"))
-    return docs.join(bad, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
