@@ -16,11 +16,12 @@ BRONZE_COLUMNS = (
 )
 
 
-def with_provenance(lines: DataFrame, datasource: str, *, extra: tuple[str, ...] = ()) -> DataFrame:
+def with_provenance(lines: DataFrame, datasource: str, *, payload: tuple[str, ...] = ("value",), extra: tuple[str, ...] = ()) -> DataFrame:
     """Turn ``(value, fileMetadata)`` rows into the seven bronze columns.
 
     ``datasource`` names the folder the rows were loaded from (with a trailing
-    slash); ``ingestTime`` is the processing time of the micro-batch. Columns
+    slash); ``payload`` names the columns that stand in the place of the raw line,
+    such as the fields of a declared schema; ``ingestTime`` is the processing time of the micro-batch. Columns
     named in ``extra`` (for example ``line_no``) are kept after the seven.
     """
     now = F.current_timestamp()
@@ -30,7 +31,7 @@ def with_provenance(lines: DataFrame, datasource: str, *, extra: tuple[str, ...]
         F.col("fileMetadata.file_name").alias("inputFileName"),
         now.alias("ingestTime"),
         F.to_date(now).alias("ingestDate"),
-        F.col("value"),
+        *[F.col(f"`{c}`") for c in payload],
         F.col("fileMetadata"),
         *[F.col(c) for c in extra],
     )

@@ -61,13 +61,18 @@ def reduce_changes(
         aggs = [latest_row(columns, s).alias(ROW_STATE)]
     else:
         raise ValueError(f"unknown upsert mode {mode!r}")
-    return changes.groupBy(*keys).agg(*aggs)
+    return _per_key(changes, keys, aggs)
+
+
+def _per_key(rows: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """One row per key; a dataset may have no columns but its keys."""
+    return rows.groupBy(*keys).agg(*aggs) if aggs else rows.select(*keys).distinct()
 
 
 def merge_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge state rows (e.g. a snapshot unioned with newer batches)."""
     cols = [c for c in states.columns if c not in keys]
-    return states.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
+    return _per_key(states, keys, [F.max(c).alias(c) for c in cols])
 
 
 def merge_keyed(base: DataFrame, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str],

@@ -13,10 +13,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.provenance import with_provenance
+from tidemark.operators.parse import parse_records
+from tidemark.operators.provenance import BRONZE_COLUMNS, with_provenance
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources import landing as src
 from tidemark.sources.landing import LandingZone, TriggerCap
+from tidemark.spec import CsvDialect, parse_schema
 from tidemark.streaming.runner import RunReport, run_to_path
 
 DEFAULT_PROPERTIES = {"quality": "bronze", "phi": "true", "pii": "true", "pci": "false"}
@@ -31,6 +33,11 @@ class BronzeSpec:
     dropped before the header in both cases. ``partition_by`` (for example
     ``("ingestDate",)``) lays the table out in directories per value, so a
     reader filtering on it reads only those directories.
+
+    ``dialect`` says how CSV files are written, in place of ``skip_rows`` and
+    ``header``. With a declared schema (``ddl``), the table holds its typed fields
+    by position instead of the raw ``value``; a field that is empty or no valid
+    literal of its type is null.
     """
 
     folder: str
@@ -45,6 +52,12 @@ class BronzeSpec:
     properties: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_PROPERTIES))
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    dialect: CsvDialect | None = None
+    ddl: str | None = None
+
+    @property
+    def csv(self) -> CsvDialect:
+        return self.dialect or CsvDialect(skip_rows=self.skip_rows, header=self.header)
 
     @property
     def table_name(self) -> str:
@@ -56,9 +69,15 @@ def bronze_stream(spark: SparkSession, zone: LandingZone, spec: BronzeSpec, *, s
     path = zone.folder(spec.folder)
     opts = dict(spec.options)
     extra: tuple[str, ...] = ()
-    if spec.file_type == "csv":
+    if spec.ddl and (spec.file_type != "csv" or spec.with_line_numbers):
+        raise ValueError(f"{spec.table_name}: a declared schema needs CSV files without line numbers")
+    if spec.file_type == "csv" and spec.csv.multi_line:
+        if spec.with_line_numbers:
+            raise ValueError(f"{spec.table_name}: records that span lines have no line numbers")
+        rows = src.csv_records(spark, path, spec.csv, streaming=streaming, cap=spec.cap, options=opts)
+    elif spec.file_type == "csv":
         rows = src.read_data_lines(
-            spark, path, skip_rows=spec.skip_rows, header=spec.header,
+            spark, path, skip_rows=spec.csv.skip_rows, header=spec.csv.header,
             with_line_numbers=spec.with_line_numbers, streaming=streaming, cap=spec.cap, options=opts,
         )
     elif spec.whole_text:
@@ -70,6 +89,13 @@ def bronze_stream(spark: SparkSession, zone: LandingZone, spec: BronzeSpec, *, s
         rows = src.lines(spark, path, streaming=streaming, cap=spec.cap, options=opts)
     if spec.with_line_numbers and "line_no" in rows.columns:
         extra = ("line_no",)
+    if spec.ddl:
+        schema = parse_schema(spec.ddl)
+        clash = {c.lower() for c in schema.names} & {c.lower() for c in BRONZE_COLUMNS if c != "value"}
+        if clash:
+            raise ValueError(f"{spec.table_name}: declared columns {sorted(clash)} are provenance columns")
+        fields = parse_records(rows, schema, spec.csv).select("record.*", "fileMetadata")
+        return with_provenance(fields, zone.folder(spec.folder) + "/", payload=tuple(schema.names))
     return with_provenance(rows, zone.folder(spec.folder) + "/", extra=extra)
 
 

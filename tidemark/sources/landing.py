@@ -6,13 +6,15 @@ so a streaming ingest and a one-off scan of the same folder see the same rows.
 All readers descend into subfolders (resends often arrive in dated
 subfolders) and attach the file's metadata as ``fileMetadata``.
 
-Three ways of turning files into rows are offered:
+Four ways of turning files into rows are offered:
 
 ``lines``
     One row per physical line, header and empty lines included. Splittable.
 ``csv_data_lines``
     One row per data line: each file's preamble, header and empty lines are
     dropped and the line text is kept exactly. Splittable, no shuffle.
+``csv_records``
+    One row per record, which may span lines. Reads each file whole.
 ``numbered_lines``
     Reads each file whole and numbers its lines, which is exact however the
     file would otherwise be split; needed to report line numbers. A file is then one unit of work, so it suits files up to a
@@ -22,15 +24,21 @@ Three ways of turning files into rows are offered:
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.paths import decoded, display_path
+from tidemark.spec import CsvDialect
+
+# Executors get the code of this module with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Spark's file stream forgets files older than maxFileAge relative to the
 # newest file it has seen and then silently skips late arrivals with older
@@ -207,6 +215,59 @@ def csv_data_lines(
     return rows.where(F.col("value") != F.lit(""))
 
 
+#: Stands, with a digit, for characters that are set aside while a text is split.
+_GUARD = "\x01"
+_LINE_END = "\r\n|\r|\n"
+
+
+def split_records(text: Column, dialect: CsvDialect) -> Column:
+    """Array of the records of a CSV text: cut at line ends outside quotes, each kept exactly.
+
+    The text is split at its quotes; every other part is outside, and only there
+    do line ends count.
+    """
+    quote, escape = dialect.quote, dialect.escape
+    aside = [(_GUARD, _GUARD + "0")]
+    if escape != quote:
+        aside += [(escape + escape, _GUARD + "1"), (escape + quote, _GUARD + "2")]
+    for plain, mark in aside:
+        text = F.replace(text, F.lit(plain), F.lit(mark))
+    cut = F.transform(F.split(text, re.escape(quote), -1),
+                      lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, _LINE_END, _GUARD + "3")).otherwise(part))
+
+    def restored(record: Column) -> Column:
+        for plain, mark in reversed(aside):
+            record = F.replace(record, F.lit(mark), F.lit(plain))
+        return record
+
+    return F.transform(F.split(F.array_join(cut, quote), _GUARD + "3", -1), restored)
+
+
+def csv_records(
+    spark: SparkSession,
+    path: str,
+    dialect: CsvDialect,
+    *,
+    streaming: bool = False,
+    cap: TriggerCap | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Records of CSV files, unparsed: ``value`` holds the whole record with its line breaks.
+
+    Preamble lines, header and empty lines are dropped, as by ``csv_data_lines``.
+    Where a record begins depends on all quotes before it, so a file is one unit
+    of work; a text may have up to two gigabytes.
+    """
+    files = whole_files(spark, path, streaming=streaming, cap=cap, options=options)
+    text = F.col("value")
+    if dialect.skip_rows:
+        text = F.regexp_replace(text, rf"\A(?:[^\r\n]*+(?:{_LINE_END}|\z)){{{dialect.skip_rows}}}", "")
+    records = split_records(text, dialect)
+    if dialect.header:
+        records = F.slice(records, F.lit(2), F.size(records))
+    return files.select(F.explode(records).alias("value"), "fileMetadata").where(F.col("value") != F.lit(""))
+
+
 def split_lines(text: Column) -> Column:
     """Array of the lines of a text; a final line end adds no empty line.
 

@@ -24,6 +24,11 @@ class CsvDialect:
     The same dialect is used for scanning files and for parsing bronze lines,
     so a field that a batch read splits correctly is also split correctly by
     the staged parse.
+
+    ``skip_rows`` lines come before the header. With ``multi_line``, quoted fields
+    may contain line breaks: a record then ends at the first line end outside
+    quotes. This needs files in which quotes enclose fields and are doubled (or
+    escaped) within them, and nowhere else.
     """
 
     delimiter: str = ","
@@ -31,13 +36,15 @@ class CsvDialect:
     escape: str = '"'
     header: bool = True
     skip_rows: int = 0
+    multi_line: bool = False
     # Timestamps: the accepted literal (regex) and how to read it.
     timestamp_literal: str = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ssX"
 
     def parse_options(self) -> dict[str, str]:
         """Options for ``from_csv`` and the CSV reader."""
-        return {"sep": self.delimiter, "quote": self.quote, "escape": self.escape}
+        options = {"sep": self.delimiter, "quote": self.quote, "escape": self.escape}
+        return options | {"multiLine": "true"} if self.multi_line else options
 
 
 @dataclass(frozen=True)
