@@ -14,6 +14,8 @@ Parquet has no MERGE, so a silver table is stored as
     leaves the old version published and the next run redoes the merge.
     When a table's first run brings a single batch, that batch already is
     the state and is recorded without being rewritten.
+``_removals`` (beside the tables, so that a refresh keeps them)
+    notices of removed records; every read and the view hide what they remove.
 ``_rule_metrics/batch_id=<n>``
     rule counts of each batch, replaced when a batch is replayed.
 
@@ -24,7 +26,7 @@ rewrites the snapshot once, which suits a daily schedule.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,10 @@ from tidemark.spec import DatasetSpec
 from tidemark.streaming.runner import RunReport, run_each_batch
 
 SEQUENCE = "sequence_by"
+#: State column with the time of a record's latest row, whatever that row holds.
+SEEN = "__seen"
+#: Until when a record was removed.
+REMOVED = "__removed_at"
 METRICS_SCHEMA = "dataset string, rule string, action string, violations bigint, unknown bigint, batch_id bigint"
 
 
@@ -107,6 +113,7 @@ class SilverTable:
         self.snapshots_path = f"{root}/_snapshots"
         self.versions_path = f"{root}/_versions"
         self.metrics_path = f"{root}/_rule_metrics"
+        self.removals_path = f"{warehouse.root}/_removals/{self.name}"
         self.buckets = buckets
 
     # -- per micro-batch -------------------------------------------------
@@ -121,8 +128,10 @@ class SilverTable:
         counted = [r for r in spec.rules if r.action in ("warn", "drop")]
         observed, obs = observe_rules(staged, counted, f"{self.name}_rules_{batch_id}")
         kept = apply_drop(observed, spec.rules_for("drop"))
-        reduced = reduce_changes(kept, self.keys, self.columns, sequence(*self.sequence), self.mode,
-                                 self.null_updates)
+        columns = self.columns
+        if self.mode == IGNORE_NULLS:
+            kept, columns = kept.withColumn(SEEN, F.lit(True)), [*columns, SEEN]
+        reduced = reduce_changes(kept, self.keys, columns, sequence(*self.sequence), self.mode, self.null_updates)
         (
             reduced.withColumn(KEY, key_encoding(self.keys))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -221,25 +230,66 @@ class SilverTable:
         return latest
 
     def _point_view(self, published: tuple[int, str, int] | None) -> None:
-        if published is None:
-            return
-        path = published[1]
-        if self.mode == LATEST_ROW:
-            cols = [f"`{ROW_STATE}`.v.`{c}` AS `{c}`" if c not in self.keys else f"`{c}`"
-                    for c in self.published_columns]
-        else:
-            cols = [f"`{c}`.v AS `{c}`" if c not in self.keys else f"`{c}`" for c in self.published_columns]
-        self.warehouse.point_view(self.name, f"SELECT {', '.join(cols)} FROM parquet.`{path}`")
+        if published is not None:
+            self.warehouse.point_view(self.name, self._current_sql(published[1]))
+
+    def _current_sql(self, path: str) -> str:
+        """SQL of the current rows of the state at ``path``, without what was removed."""
+        whole_rows = self.mode == LATEST_ROW
+        removed = _read_or_none(self.spark, self.removals_path) is not None
+        order = ".s" if len(self.sequence) == 1 else ".s._0"
+
+        def stays(version: str) -> str:
+            return f"(`{REMOVED}` IS NULL OR `{version}`{order} > `{REMOVED}`)"
+
+        columns = []
+        for c in self.published_columns:
+            value = f"`{c}`" if c in self.keys else f"`{ROW_STATE}`.v.`{c}`" if whole_rows else f"`{c}`.v"
+            if removed and c not in self.keys and not whole_rows:
+                value = f"IF({stays(c)}, {value}, NULL)"
+            columns.append(f"{value} AS `{c}`")
+        if not removed:
+            return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+        return f"""
+            WITH removals AS (SELECT * FROM parquet.`{self.removals_path}`),
+            records AS (SELECT `{KEY}`, max(removed_at) AS removed_at FROM removals WHERE `{KEY}` IS NOT NULL GROUP BY `{KEY}`),
+            state AS (SELECT s.*, greatest(r.removed_at, (SELECT max(removed_at) FROM removals WHERE `{KEY}` IS NULL)) AS `{REMOVED}`
+                      FROM parquet.`{path}` s LEFT JOIN records r ON s.`{KEY}` = r.`{KEY}`)
+            SELECT {', '.join(columns)} FROM state WHERE {stays(ROW_STATE if whole_rows else SEEN)}"""
+
+    # -- removals ------------------------------------------------------------
+    def remove(self, notices: DataFrame) -> None:
+        """Keep records out that their source removed, in this and all later runs.
+
+        ``notices`` has the key columns, ``operation`` and ``removed_at``. ``DELETE``
+        removes what files up to that time said of one record, ``TRUNCATE`` of all;
+        later files count. A notice with a null in its key deletes nothing. Notices
+        may come in any order, before or after the files they speak of, and more
+        than once. A full refresh of the table keeps them.
+        """
+        types = {f.name: f.dataType for f in self.spec.schema.fields}
+        exact = notices.withColumns({k: F.col(k).cast(types[k]) for k in self.keys})
+        every = F.col("operation") == F.lit("TRUNCATE")
+        one = F.col("operation") == F.lit("DELETE")
+        for k in self.keys:
+            one = one & F.col(k).isNotNull()
+        # File times, with which these are compared, are whole milliseconds.
+        rows = exact.where((every | one) & F.col("removed_at").isNotNull()).select(
+            F.when(~every, key_encoding(self.keys)).alias(KEY), F.date_trunc("millisecond", "removed_at").alias("removed_at"))
+        rows = rows.groupBy(KEY).agg(F.max("removed_at").alias("removed_at"))
+        known = _read_or_none(self.spark, self.removals_path)
+        if known is not None:
+            rows = rows.exceptAll(known)
+        rows.write.mode("append").parquet(self.removals_path)
+        self._point_view(self._published())
 
     # -- reading ------------------------------------------------------------
     def read(self) -> DataFrame:
         """Current row per key, in the published column order."""
-        state = self.state()
-        if state is None:
-            schema = self.spec.schema
-            return self.spark.createDataFrame([], schema).select(*self.published_columns)
-        rows = current_rows(state, self.keys, self.columns, self.mode)
-        return rows.select(*self.published_columns)
+        published = self._published()
+        if published is None:
+            return self.spark.createDataFrame([], self.spec.schema).select(*self.published_columns)
+        return self.spark.sql(self._current_sql(published[1]))
 
     def rule_metrics(self) -> DataFrame:
         """Rule counts per batch."""
@@ -292,6 +342,21 @@ def build_silver(
     return SilverRun(table=silver.name, version=version, stream=report, metrics=metrics)
 
 
+def record_removals(warehouse: Warehouse, specs: Iterable[DatasetSpec], notices: DataFrame) -> None:
+    """Hand removal notices to the silver tables of their datasets.
+
+    ``notices`` has ``dataset``, ``operation``, ``record_key`` and ``removed_at``.
+    A record is named by a single key column; notices for other datasets than
+    ``specs`` are left alone.
+    """
+    for spec in specs:
+        table = SilverTable(warehouse, spec)
+        own = notices.where(F.col("dataset") == F.lit(spec.name))
+        if len(table.keys) > 1 and not own.where("operation = 'DELETE'").isEmpty():
+            raise ValueError(f"{spec.name}: one record_key cannot name a record with {len(table.keys)} key columns")
+        table.remove(own.select("operation", "removed_at", *(F.col("record_key").alias(k) for k in table.keys)))
+
+
 def silver_from_changes(staged: DataFrame, spec: DatasetSpec, *, mode: str = IGNORE_NULLS,
                         columns: Sequence[str] | None = None,
                         sequence_columns: str | Sequence[str] = SEQUENCE) -> DataFrame:
@@ -306,4 +371,4 @@ def silver_from_changes(staged: DataFrame, spec: DatasetSpec, *, mode: str = IGN
     return out.select(*(columns or spec.columns))
 
 
-__all__ = ["SilverRun", "SilverTable", "build_silver", "silver_from_changes"]
+__all__ = ["SilverRun", "SilverTable", "build_silver", "record_removals", "silver_from_changes"]
