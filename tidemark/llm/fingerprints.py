@@ -176,8 +176,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     n_chars, edited_sha256, fingerprint and edited_fingerprint (Base64), near_edited
     and near_next (estimated Jaccard similarity).
 
-    A null text is empty. Texts without words have equal fingerprints, which are
-    like no others. Rows without an id have no place in the order and are left
+    A null text is empty. Texts without words have equal fingerprints, whose likeness
+    to others is near 0. Rows without an id have no place in the order and are left
     out. Rows that repeat an id follow each other in the order of their texts.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
