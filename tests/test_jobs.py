@@ -4,6 +4,7 @@ The records are made up for the tests: short ids, a few columns, and the odd
 rows the jobs must cope with (empty files, repeats, late files, bad values).
 """
 
+import datetime as dt
 import os
 import uuid
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import write_files
 from tidemark.operators.quality import ExpectationFailed
-from tidemark.plans.bronze import BronzeSpec, ingest_bronze, ingest_many
+from tidemark.plans.bronze import BronzeSpec, ingest_bronze, ingest_many, restage_day
 from tidemark.plans.pipeline import landing_to_silver, validate_dataset_specs
 from tidemark.plans.silver import SilverTable, build_silver
 from tidemark.sinks.warehouse import Warehouse, materialize_table
@@ -278,6 +279,25 @@ def test_bronze_partitioned_by_ingest_date_prunes_and_feeds_silver(spark, root):
     assert silver_rows(spark, wh) == [("v1", "p1", 10.0, "x"), ("v2", "p2", 3.0, "y")]
 
 
+def test_one_day_is_staged_again_from_its_own_partition(spark, root):
+    z = LandingZone(root=f"file:{root}/landing")
+    wh = wh_for(spark, root)
+    bronze = BronzeSpec(folder="visits", partition_by=("ingestDate",), date_of_file=True)
+    land(root, {"visits/a.csv": "ID,P,COST,NOTE\nv1,p1,10,x\nv1,p1,10,x\n", "visits/resend/a.csv": "ID,P,COST,NOTE\nv1,p1,10,x\n"}, day=1)
+    land(root, {"visits/b.csv": "ID,P,COST,NOTE\nv2,p2,oops\n"}, day=1.999)
+    land(root, {"visits/c.csv": "ID,P,COST,NOTE\nv3,p3,3,y\n"}, day=2)
+    ingest_bronze(spark, z, bronze, wh)
+    found = restage_day(wh, bronze.table_name, SPEC, dt.date(2026, 1, 2))
+    assert found.columns == ["ingestDate", "inputFileName", "sequence_by", "fileMetadata", *SPEC.columns]
+    rows = sorted(tuple(r) for r in found.drop("sequence_by", "fileMetadata").collect())
+    day = dt.date(2026, 1, 2)
+    assert rows == [(day, "a.csv", "v1", "p1", 10.0, "x")] * 3 + [(day, "b.csv", "v2", "p2", None, None)]
+    scan = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(ingestDate" in scan
+    assert restage_day(wh, bronze.table_name, SPEC, dt.date(2026, 1, 9)).count() == 0
+    assert wh.read(bronze.table_name).count() == 5
+
+
 def test_replaced_table_reads_latest_version_in_a_new_session(spark, root):
     wh = wh_for(spark, root)
     for n in (1, 2):

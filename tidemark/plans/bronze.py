@@ -7,18 +7,20 @@ exactly once across runs and restarts.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators.parse import parse_records
+from tidemark.operators.parse import parse_records, stage_records
 from tidemark.operators.provenance import BRONZE_COLUMNS, with_provenance
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources import landing as src
 from tidemark.sources.landing import LandingZone, TriggerCap
-from tidemark.spec import CsvDialect, parse_schema
+from tidemark.spec import CsvDialect, DatasetSpec, parse_schema
 from tidemark.streaming.runner import RunReport, run_to_path
 
 DEFAULT_PROPERTIES = {"quality": "bronze", "phi": "true", "pii": "true", "pci": "false"}
@@ -32,7 +34,8 @@ class BronzeSpec:
     line, or every file when ``whole_text``). ``skip_rows`` preamble lines are
     dropped before the header in both cases. ``partition_by`` (for example
     ``("ingestDate",)``) lays the table out in directories per value, so a
-    reader filtering on it reads only those directories.
+    reader filtering on it reads only those directories. ``date_of_file`` takes
+    ``ingestDate`` from the file's modification time instead of the clock.
 
     ``dialect`` says how CSV files are written, in place of ``skip_rows`` and
     ``header``. With a declared schema (``ddl``), the table holds its typed fields
@@ -52,6 +55,7 @@ class BronzeSpec:
     properties: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_PROPERTIES))
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    date_of_file: bool = False
     dialect: CsvDialect | None = None
     ddl: str | None = None
 
@@ -95,8 +99,8 @@ def bronze_stream(spark: SparkSession, zone: LandingZone, spec: BronzeSpec, *, s
         if clash:
             raise ValueError(f"{spec.table_name}: declared columns {sorted(clash)} are provenance columns")
         fields = parse_records(rows, schema, spec.csv).select("record.*", "fileMetadata")
-        return with_provenance(fields, zone.folder(spec.folder) + "/", payload=tuple(schema.names))
-    return with_provenance(rows, zone.folder(spec.folder) + "/", extra=extra)
+        return with_provenance(fields, zone.folder(spec.folder) + "/", payload=tuple(schema.names), date_of_file=spec.date_of_file)
+    return with_provenance(rows, zone.folder(spec.folder) + "/", extra=extra, date_of_file=spec.date_of_file)
 
 
 def _declare(warehouse: Warehouse, spec: BronzeSpec, rows: DataFrame) -> str:
@@ -142,3 +146,14 @@ def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema,
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files)))
     return reader.format("parquet").load(warehouse.path(table))
+
+
+def restage_day(warehouse: Warehouse, table: str, spec: DatasetSpec, day: dt.date) -> DataFrame:
+    """The typed change rows of one ingest date, to process that day again.
+
+    From a table that is partitioned by ``ingestDate``, only that day's files are
+    read. The table itself stays as it is, and a day without rows gives none.
+    Returns ``ingestDate`` and then the columns of :func:`stage_records`.
+    """
+    rows = warehouse.read(table).where(F.col("ingestDate") == F.lit(day))
+    return stage_records(rows, spec).select(F.lit(day).alias("ingestDate"), "*")
