@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.csv import field_count
+from tidemark.functions.csv import field_count, split_fields
 from tidemark.operators.parse import parse_records, quarantine_lines
 from tidemark.spec import CsvDialect, DatasetSpec, parse_schema
 
@@ -149,3 +149,13 @@ def test_folder_schema_inference(spark):
     assert [f.name for f in loose.fields] == ["id", "zip", "day", "amount", "at", "note"]
     assert [f.dataType.simpleString() for f in loose.fields] == ["int", "string", "date", "double", "timestamp",
                                                                   "string"]
+
+
+def test_quotes_inside_a_field_are_text_for_parser_and_count(spark):
+    """Made-up lines; the parser fills as many of eight columns as the count says."""
+    lines = ['1,5" pipe, 6" pipe,3', '"a,""b"",c",2', '"a,b",5" x,"c,""",4', 'a"b,c"d,"e,f"', '"x","y,z"', 'plain', '1,2" ,"3,4",5']
+    schema = parse_schema("struct<" + ",".join(f"c{i}:string" for i in range(8)) + ">")
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    rows = df.select("value", field_count(F.col("value"), CsvDialect()).alias("n"), split_fields(F.col("value"), schema, CsvDialect()).alias("f")).collect()
+    assert {r.value: r.n for r in rows} == {r.value: sum(x is not None for x in r.f) for r in rows}
+    assert {r.value: r.n for r in rows} == dict(zip(lines, [4, 2, 4, 3, 2, 1, 4], strict=True))

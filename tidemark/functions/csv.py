@@ -64,12 +64,17 @@ def split_fields(value: Column, schema: StructType, dialect: CsvDialect) -> Colu
 
 
 def field_count(value: Column, dialect: CsvDialect) -> Column:
-    """Number of fields in a line: delimiters outside quoted sections, plus one."""
+    """Number of fields in a line: delimiters outside quoted sections, plus one.
+
+    As for the parser, quotes enclose a field only from its first character on; a
+    quote later in a field, such as an inch mark, is plain text.
+    """
     q = re.escape(dialect.quote)
     if dialect.escape != dialect.quote:
         e = re.escape(dialect.escape)
         value = F.regexp_replace(value, f"{e}[{e}{q}]", "")
-    bare = F.regexp_replace(value, f"{q}[^{q}]*{q}", "")
+    # \G continues a field behind a doubled quote, and is the start of the line at first.
+    bare = F.regexp_replace(value, f"(?:(?<={re.escape(dialect.delimiter)})|\\G){q}[^{q}]*{q}", "")
     return F.length(bare) - F.length(F.replace(bare, F.lit(dialect.delimiter), F.lit(""))) + 1
 
 
