@@ -7,6 +7,7 @@ import os
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tests.test_jobs import land, wh_for
 from tidemark.plans.bronze import BronzeSpec, bronze_stream, ingest_bronze
 from tidemark.plans.pipeline import landing_to_silver
 from tidemark.plans.silver import SilverTable
+from tidemark.sources import landing
 from tidemark.sources.landing import LandingZone, csv_records, split_records
 from tidemark.spec import CsvDialect, DatasetSpec, Rule
 
@@ -78,3 +80,17 @@ def test_executors_need_no_copy_of_the_package():
     code = subprocess.run([sys.executable, "-c", script, root], capture_output=True, check=True, cwd="/").stdout
     read = "import pickle, sys; sys.modules['tidemark'] = None; print(list(pickle.loads(sys.stdin.buffer.read())([], 1)))"
     assert subprocess.run([sys.executable, "-c", read], input=code, capture_output=True, check=True, cwd="/").stdout.strip() == b"[]"
+
+
+def test_a_large_file_is_split_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 1 << 16)
+    # Made-up records; breaks fall on both sides of the pieces' ends.
+    text = "ID,TEXT\r\n" + "".join(f'{k},"a ""{k}""\r\nb"\r\n' if k % 3 else f"{k},\n\n" for k in range(60_000)) + '7,"' + "x\n" * 300_000 + '"'
+    slashes = 'h\n"a\\"\nb\\\\"\n\n"c\n' + 'd"\r"\\\\\\"\n"\r\n'
+    for dialect, whole in ((CsvDialect(), text), (CsvDialect(escape="\\"), slashes * 20_000)):
+        expected = [r for r in spark.createDataFrame([(whole,)], "value string").select(split_records(F.col("value"), dialect)).first()[0][1:] if r]
+        files = pa.RecordBatch.from_pylist([{"value": whole, "file": "a"}, {"value": "", "file": "b"}, {"value": "h\nlast", "file": "c"}])
+        found = list(landing._file_records([files], ord(dialect.quote), ord(dialect.escape), 0, True))
+        assert [r for b in found for r in b.column(0).to_pylist()] == [*expected, "last"]
+        assert found[-1].column(1).to_pylist() == ["c"]
+        assert len(found) > 2 and max(b.nbytes for b in found) < len(whole)
