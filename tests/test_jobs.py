@@ -310,3 +310,15 @@ def test_replaced_table_reads_latest_version_in_a_new_session(spark, root):
     part = materialize_table(by_year, wh, "by_year", partition_by=("year",))
     plan = part.where("year = 2021")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and part.where("year = 2021").count() == 1
+
+
+def test_a_folder_without_deliveries_gives_empty_tables(spark, root):
+    zone, wh = LandingZone(f"file:{root}/landing"), wh_for(spark, root)
+    spec = DatasetSpec("late", "id int, name string", ("id",))
+    land(root, {"other/a.csv": "ID,NAME\n1,x\n"}, day=1)
+    for text, expected in (("", []), ("ID,NAME\n1,x\n", [(1, "x")])):
+        if text:
+            land(root, {"late/a.csv": text}, day=2)
+        ingest_bronze(spark, zone, BronzeSpec(folder="late"), wh)
+        build_silver(spark, wh, spec, "late_bronze")
+        assert [tuple(r) for r in SilverTable(wh, spec).read().collect()] == expected
