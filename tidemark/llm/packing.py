@@ -106,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
-        for rows, _, _ in text_blocks(batches, max_bytes=8 << 20):
+        for rows, _, _ in text_blocks(batches):
             ids, counts = tokenizer.encode(pc.fill_null(rows.column("text"), ""))
             out: list[tuple] = []
             first = 0
