@@ -151,6 +151,30 @@ def test_folder_schema_inference(spark):
                                                                   "string"]
 
 
+def test_inferring_a_schema_takes_the_same_checks_for_any_number_of_columns(spark, monkeypatch):
+    from tidemark.sources import inference
+
+    built, typed_field = [], inference.typed_field
+    monkeypatch.setattr(inference, "typed_field", lambda *a: built.append(a) or typed_field(*a))
+    for width in (1, 40):
+        df = spark.createDataFrame([(",".join(["7"] * width),), ("8",)], "value string")
+        schema = inference.infer_folder_schema(df, [f"c{i}" for i in range(width)])
+        assert [f.dataType.simpleString() for f in schema.fields] == ["int"] * width
+    assert len(built) == 2 * len(inference.CANDIDATES)
+
+
+def test_headers_are_found_in_the_first_file_that_has_one(spark, tmp_path):
+    """Made-up files: the first ends before its header, the second has an empty line above it."""
+    from tidemark.sources.inference import infer_registry
+    from tidemark.sources.landing import LandingZone
+
+    (tmp_path / "stock").mkdir()
+    (tmp_path / "stock" / "a.csv").write_text("preamble\n")
+    (tmp_path / "stock" / "b.csv").write_bytes(b"\r\nID,Name\r\n1,x\r\n2,y\r\n")
+    found = infer_registry(spark, LandingZone(root=f"file:{tmp_path}"), ["stock"], {"stock": 1}).collect()
+    assert [tuple(row) for row in found] == [("stock", "struct<id:int,name:string>")]
+
+
 def test_quotes_inside_a_field_are_text_for_parser_and_count(spark):
     """Made-up lines; the parser fills as many of eight columns as the count says."""
     lines = ['1,5" pipe, 6" pipe,3', '"a,""b"",c",2', '"a,b",5" x,"c,""",4', 'a"b,c"d,"e,f"', '"x","y,z"', 'plain', '1,2" ,"3,4",5']

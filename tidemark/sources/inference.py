@@ -101,25 +101,24 @@ def infer_folder_schema(
     names = [n.strip().lower() for n in header_names]
     text_schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
     lines = data_lines if sample_fraction is None else data_lines.sample(fraction=sample_fraction, seed=seed)
-    fields = split_fields(F.col("value"), text_schema, dialect)
-    aggs = []
-    for i in range(len(names)):
-        f = fields[f"c{i}"]
-        for j, t in enumerate(CANDIDATES):
-            misfit = f.isNotNull() & typed_field(f, t, dialect).isNull()
-            if isinstance(t, (IntegerType, LongType, DoubleType)):
-                misfit = misfit | f.rlike(LEADING_ZERO)
-            aggs.append(F.count_if(misfit).alias(f"m{i}_{j}"))
-        aggs.append(F.count_if(f.rlike(LEADING_ZERO)).alias(f"z{i}"))
-        aggs.append(F.count(f).alias(f"n{i}"))
-    row = lines.agg(*aggs).first()
+    fields = lines.select(split_fields(F.col("value"), text_schema, dialect).alias("f"))
+    # A row per field: the same few checks serve every column, however many there are.
+    texts = fields.select(F.posexplode(F.array(*[F.col(f"f.c{i}") for i in range(len(names))])).alias("i", "text"))
+    text, coded = F.col("text"), F.col("text").rlike(LEADING_ZERO)
+    aggs = [F.count(text).alias("n"), F.count_if(coded).alias("z")]
+    for j, t in enumerate(CANDIDATES):
+        misfit = typed_field(text, t, dialect).isNull()
+        if isinstance(t, (IntegerType, LongType, DoubleType)):
+            misfit = misfit | coded
+        aggs.append(F.count_if(misfit).alias(f"m{j}"))
+    found = {row["i"]: row for row in texts.where(text.isNotNull()).groupBy("i").agg(*aggs).collect()}
     out = []
     for i, name in enumerate(names):
         chosen: DataType = StringType()
-        n = row[f"n{i}"]
-        if n and not row[f"z{i}"]:
+        row = found.get(i)
+        if row and not row["z"]:
             for j, t in enumerate(CANDIDATES):
-                if row[f"m{i}_{j}"] <= tolerance * n:
+                if row[f"m{j}"] <= tolerance * row["n"]:
                     chosen = t
                     break
         out.append(StructField(name, chosen))
@@ -152,8 +151,11 @@ def infer_registry(
     rows = []
     for folder in folders:
         skip = (skip_rows or {}).get(folder, 0)
-        numbered = landing.numbered_lines(spark, zone.folder(folder))
-        header = landing.header_lines(numbered, skip_rows=skip).orderBy(F.col("fileMetadata.file_path")).first()
+        files = landing.whole_files(spark, zone.folder(folder))
+        numbered = landing.number_lines(files)
+        # Only the top of each file is split into lines to find its header.
+        tops = files.withColumn("value", F.substring_index("value", "\n", skip + 2))
+        header = landing.header_lines(landing.number_lines(tops), skip_rows=skip).orderBy(F.col("fileMetadata.file_path")).first()
         if header is None:
             continue
         names = next(csv.reader([header["value"]]))
