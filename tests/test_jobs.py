@@ -7,7 +7,9 @@ rows the jobs must cope with (empty files, repeats, late files, bad values).
 import datetime as dt
 import os
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -322,3 +324,17 @@ def test_a_folder_without_deliveries_gives_empty_tables(spark, root):
         ingest_bronze(spark, zone, BronzeSpec(folder="late"), wh)
         build_silver(spark, wh, spec, "late_bronze")
         assert [tuple(r) for r in SilverTable(wh, spec).read().collect()] == expected
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch_in_compressed_tables(spark, root):
+    z = LandingZone(root=f"file:{root}/landing", alias="/landing")
+    wh = wh_for(spark, root)
+    land(root, {f"visits/{k}.csv": f"ID,P,COST,NOTE\nv{k},p1,{k},\n" for k in range(1_100)}, day=1)
+    bronze = BronzeSpec(folder="visits")
+    loaded = ingest_bronze(spark, z, bronze, wh)
+    assert (loaded.input_rows, len(loaded.batch_ids)) == (1_100, 1)
+    build_silver(spark, wh, SPEC, bronze.table_name)
+    assert SilverTable(wh, SPEC).read().count() == 1_100
+    for table in (bronze.table_name, SPEC.name):
+        file = max(Path(wh.path(table).removeprefix("file:")).rglob("part-*.parquet"), key=os.path.getsize)
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"

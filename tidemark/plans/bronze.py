@@ -20,7 +20,7 @@ from tidemark.operators.parse import parse_records, stage_records
 from tidemark.operators.provenance import BRONZE_COLUMNS, with_provenance
 from tidemark.sinks.warehouse import MISSING, Warehouse
 from tidemark.sources import landing as src
-from tidemark.sources.landing import LandingZone, TriggerCap
+from tidemark.sources.landing import DEFAULT_CAP, LandingZone, TriggerCap
 from tidemark.spec import CsvDialect, DatasetSpec, parse_schema
 from tidemark.streaming.runner import RunReport, run_to_path
 
@@ -51,7 +51,7 @@ class BronzeSpec:
     header: bool = True
     whole_text: bool = False
     with_line_numbers: bool = False
-    cap: TriggerCap = field(default_factory=TriggerCap)
+    cap: TriggerCap = DEFAULT_CAP
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=lambda: dict(DEFAULT_PROPERTIES))
     options: Mapping[str, str] = field(default_factory=dict)
@@ -150,12 +150,12 @@ def ingest_many(
 
 
 def stream_bronze(spark: SparkSession, warehouse: Warehouse, table: str, schema,
-                  max_files: int | None = None) -> DataFrame:
+                  cap: TriggerCap | None = None) -> DataFrame:
     """A bronze table's appended rows as a stream (committed files only),
-    optionally capped at ``max_files`` files per micro-batch."""
+    optionally with a cap on what one micro-batch reads."""
     reader = spark.readStream.schema(schema).option("maxFileAge", src.KEEP_FILES_FOREVER)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files)))
+    if cap:
+        reader = reader.options(**cap.options())
     return reader.format("parquet").load(warehouse.path(table))
 
 

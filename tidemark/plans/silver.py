@@ -46,13 +46,16 @@ from tidemark.operators.upsert import (
     reduce_changes,
 )
 from tidemark.plans.bronze import stream_bronze
-from tidemark.sinks.warehouse import MISSING, Warehouse
+from tidemark.sinks.warehouse import COMPRESSION, MISSING, Warehouse
+from tidemark.sources.landing import TriggerCap
 from tidemark.spec import DatasetSpec
 from tidemark.streaming.runner import RunReport, run_each_batch
 
 SEQUENCE = "sequence_by"
 #: State column with the time of a record's latest row, whatever that row holds.
 SEEN = "__seen"
+#: Bronze bytes in a micro-batch. Every further batch of a run is shuffled and written again when the snapshot is merged.
+BATCH_BYTES = 16 << 30
 #: Until when a record was removed.
 REMOVED = "__removed_at"
 METRICS_SCHEMA = "dataset string, rule string, action string, violations bigint, unknown bigint, batch_id bigint"
@@ -137,6 +140,7 @@ class SilverTable:
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", COMPRESSION)
             .partitionBy("batch_id")
             .parquet(self.changes_path)
         )
@@ -220,6 +224,7 @@ class SilverTable:
                 merged.write.mode("overwrite")
                 .bucketBy(n, KEY)
                 .sortBy(KEY)
+                .option("compression", COMPRESSION)
                 .option("path", record[1])
                 .saveAsTable(self.warehouse.qualified(self._snapshot_table(latest)))
             )
@@ -316,7 +321,7 @@ def build_silver(
     name: str | None = None,
     mode: str = IGNORE_NULLS,
     columns: Sequence[str] | None = None,
-    max_files_per_batch: int | None = 1000,
+    max_files_per_batch: int | None = None,
     sequence_columns: str | Sequence[str] = SEQUENCE,
     null_updates: Sequence[str] = (),
 ) -> SilverRun:
@@ -325,13 +330,14 @@ def build_silver(
     Rules are applied to each micro-batch of staged rows, the surviving rows
     are reduced per key and stored, and the snapshot is merged once at the
     end of the run. Micro-batches read at most ``max_files_per_batch`` bronze
-    files, so a large backlog is taken in bounded steps.
+    files, or else ``BATCH_BYTES``, so a large backlog is taken in bounded steps.
     """
     silver = SilverTable(warehouse, spec, name=name, mode=mode, columns=columns, sequence=sequence_columns,
                          null_updates=null_updates)
     bronze_schema = warehouse.read(bronze_table).schema
+    cap = TriggerCap(max_files=max_files_per_batch, max_bytes=None if max_files_per_batch else BATCH_BYTES)
     try:
-        stream = stream_bronze(spark, warehouse, bronze_table, bronze_schema, max_files=max_files_per_batch)
+        stream = stream_bronze(spark, warehouse, bronze_table, bronze_schema, cap)
     except AnalysisException as error:
         if error.getCondition() not in MISSING:
             raise

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.sinks.warehouse import MISSING, Warehouse
+from tidemark.sinks.warehouse import COMPRESSION, MISSING, Warehouse
 from tidemark.streaming.runner import RunReport, run_each_batch
 
 FLOW_COLUMNS = ("_flow", "_batch_id")
@@ -53,6 +53,7 @@ class FlowTable:
                 .withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
+                .option("compression", COMPRESSION)
                 .partitionBy(*FLOW_COLUMNS)
                 .parquet(path)
             )
