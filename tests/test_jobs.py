@@ -338,3 +338,18 @@ def test_a_backlog_of_small_files_is_one_micro_batch_in_compressed_tables(spark,
     for table in (bronze.table_name, SPEC.name):
         file = max(Path(wh.path(table).removeprefix("file:")).rglob("part-*.parquet"), key=os.path.getsize)
         assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_streams_deal_shuffled_rows_in_small_tasks_unless_the_session_sets_their_size(spark, root):
+    from tidemark.streaming.runner import TASK_BYTES
+
+    z, wh = LandingZone(root=f"file:{root}/landing"), wh_for(spark, root)
+    land(root, {"visits/a.csv": "ID,P,COST,NOTE\nv1,p1,10,x\n"}, day=1)
+    before = spark.conf.get(TASK_BYTES)
+    try:
+        for given, used in ((None, "16MB"), ("48MB", "48MB")):
+            spark.conf.set(TASK_BYTES, given) if given else spark.conf.unset(TASK_BYTES)
+            ingest_bronze(spark, z, BronzeSpec(folder="visits"), wh)
+            assert spark.conf.get(TASK_BYTES) == used
+    finally:
+        spark.conf.set(TASK_BYTES, before)
