@@ -340,6 +340,20 @@ def test_a_backlog_of_small_files_is_one_micro_batch_in_compressed_tables(spark,
         assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_a_first_run_of_several_batches_is_bucketed_by_the_next_run(spark, root):
+    z, wh, bronze = LandingZone(root=f"file:{root}/landing"), wh_for(spark, root), BronzeSpec(folder="visits", cap=TriggerCap(max_files=1))
+    land(root, {"visits/a.csv": "ID,P,COST,NOTE\nv1,p1,10,x\n", "visits/b.csv": "ID,P,COST,NOTE\nv2,p2,3,y\n"}, day=1)
+    ingest_bronze(spark, z, bronze, wh)
+    assert len(build_silver(spark, wh, SPEC, bronze.table_name, max_files_per_batch=1).stream.batch_ids) > 1
+    assert SilverTable(wh, SPEC)._published()[2] == 0
+    assert silver_rows(spark, wh) == [("v1", "p1", 10.0, "x"), ("v2", "p2", 3.0, "y")]
+    land(root, {"visits/c.csv": "ID,P,COST,NOTE\nv1,p1,11,\n"}, day=2)
+    ingest_bronze(spark, z, bronze, wh)
+    build_silver(spark, wh, SPEC, bronze.table_name)
+    assert SilverTable(wh, SPEC)._published()[2] > 0
+    assert silver_rows(spark, wh) == [("v1", "p1", 11.0, "x"), ("v2", "p2", 3.0, "y")]
+
+
 def test_streams_deal_shuffled_rows_in_small_tasks_unless_the_session_sets_their_size(spark, root):
     from tidemark.streaming.runner import TASK_BYTES
 

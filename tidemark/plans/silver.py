@@ -13,7 +13,9 @@ Parquet has no MERGE, so a silver table is stored as
     new directory, then recorded in ``_versions``; a crash before the record
     leaves the old version published and the next run redoes the merge.
     When a table's first run brings a single batch, that batch already is
-    the state and is recorded without being rewritten.
+    the state and is recorded without being rewritten. The state of a first
+    run with several batches is bucketed by the next run, unless the number
+    of buckets is given.
 ``_removals`` (beside the tables, so that a refresh keeps them)
     notices of removed records; every read and the view hide what they remove.
 ``_rule_metrics/batch_id=<n>``
@@ -135,14 +137,12 @@ class SilverTable:
         if self.mode == IGNORE_NULLS:
             kept, columns = kept.withColumn(SEEN, F.lit(True)), [*columns, SEEN]
         reduced = reduce_changes(kept, self.keys, columns, sequence(*self.sequence), self.mode, self.null_updates)
+        # The batch's number stands in the path alone: as a column it would make Spark compile new code for every batch.
         (
             reduced.withColumn(KEY, key_encoding(self.keys))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
             .option("compression", COMPRESSION)
-            .partitionBy("batch_id")
-            .parquet(self.changes_path)
+            .parquet(f"{self.changes_path}/batch_id={batch_id}")
         )
         rows = observed_report(obs.get if counted else {}, spec.name, counted)
         actions = {r.name: r.action for r in counted}
@@ -150,10 +150,10 @@ class SilverTable:
         if metrics:
             (
                 self.spark.createDataFrame(metrics, METRICS_SCHEMA)
+                .drop("batch_id")
+                .coalesce(1)
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(self.metrics_path)
+                .parquet(f"{self.metrics_path}/batch_id={batch_id}")
             )
         return metrics
 
@@ -210,6 +210,10 @@ class SilverTable:
         latest = int(new_batches[-1])
         if published is None and len(new_batches) == 1:
             record = (latest, f"{self.changes_path}/batch_id={latest}", 0)
+        elif published is None and not self.buckets:
+            record = (latest, f"{self.snapshots_path}/v={latest}", 0)
+            merged = merge_states(changes.drop("batch_id"), [KEY, *self.keys])
+            merged.write.mode("overwrite").option("compression", COMPRESSION).parquet(record[1])
         else:
             n = (published[2] if published and published[2] else None) or self.buckets or int(
                 self.spark.conf.get("spark.sql.shuffle.partitions"))
